@@ -433,3 +433,28 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
              for name, measure in Q.DASHBOARD_MEASURES.items()}
     return spark.createDataFrame([(run_id, k, v) for k, v in pages.items()],
                                  "run_id string, page string, rows bigint")
+
+
+# ---------------------------------------------------------------- streams
+
+def stream_bronze_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ingest the order item export as a stream into a bronze table, then return it."""
+    from emporium.streaming.order_items import ingest_order_items
+    root = new_run_dir(spark, "stream_bronze_order_items")
+    sink = f"{root}/bronze/order_items"
+    ingest_order_items(spark, _export_glob(raw_dir, "order_items"), sink, f"{root}/_checkpoint")
+    return spark.read.parquet(sink)
+
+
+def stream_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keep monthly revenue current from a stream of order item files, then return it."""
+    from emporium.streaming.order_items import run_monthly_revenue
+    root = new_run_dir(spark, "stream_monthly_revenue")
+    sink = f"{root}/answers/monthly_revenue"
+    run_monthly_revenue(spark, _export_glob(raw_dir, "order_items"),
+                        _raw(spark, raw_dir, "orders"), sink, f"{root}/_checkpoint")
+    return spark.read.parquet(sink)
+
+
+def _export_glob(raw_dir: str, table: str) -> str:
+    return f"{raw_dir.rstrip('/')}/{EXPORT_NAMES[table]}*.parquet"
