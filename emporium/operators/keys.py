@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows are spread over this many hash buckets before numbering. The key of a row
-# depends only on its own values and this number, so it is part of the key
-# contract: changing it renumbers every dimension.
-KEY_BUCKETS = 4096
+# Rows are spread over this many hash buckets before numbering, so each
+# numbering task sorts about rows / 65536 rows. The key of a row depends only on
+# its own values and this number, so it is part of the key contract: changing it
+# renumbers every dimension.
+KEY_BUCKETS = 65536
 
 
 def with_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
@@ -26,13 +27,11 @@ def with_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str],
     """
     order_cols = list(order_by) + [c for c in df.columns if c not in order_by]
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_by]), F.lit(buckets))
-    w = Window.partitionBy("_key_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     off = offset if isinstance(offset, Column) else F.lit(offset)
-    keyed = (df.withColumn("_key_bucket", bucket)
-               .withColumn("_key_number", F.row_number().over(w))
-               .withColumn(name, ((F.col("_key_number") - 1) * buckets
-                                  + F.col("_key_bucket") + 1 + off).cast("long")))
-    return keyed.select(name, *df.columns)
+    bucketed = df.select(bucket.alias("_key_bucket"), *df.columns)
+    w = Window.partitionBy("_key_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    key = (F.row_number().over(w) - 1) * buckets + F.col("_key_bucket") + 1 + off
+    return bucketed.select(key.cast("long").alias(name), *df.columns)
 
 
 def key_lookup(dim: DataFrame, business_cols: Sequence[str], key: str,

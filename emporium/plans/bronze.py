@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from emporium.functions.parse import (to_coordinate, to_int, to_money, to_timestamp,
                                       to_zip)
 from emporium.functions.text import clean_id
+from emporium.plans.lazy import LazyTables
 
 ORDER_TIMES = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                "order_delivered_customer_date", "order_estimated_delivery_date"]
@@ -117,13 +118,14 @@ BRONZE_BUILDERS = {
 }
 
 
-def bronze_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All bronze tables that can be built from the given raw tables.
+def bronze_tables(raw) -> LazyTables:
+    """All bronze tables that can be built from the given raw tables, planned lazily.
 
     The raw reviews are also kept, unchanged, as `order_reviews_raw`: silver
     reviews are cleaned from the raw text, not from bronze."""
-    out = {name: build(raw[name]) for name, build in BRONZE_BUILDERS.items() if name in raw}
+    factories = {name: (lambda b=build, n=name: b(raw[n]))
+                 for name, build in BRONZE_BUILDERS.items() if name in raw}
     if "order_reviews" in raw:
-        out["order_reviews_raw"] = raw["order_reviews"]
-    return out
+        factories["order_reviews_raw"] = lambda: raw["order_reviews"]
+    return LazyTables(factories)
 

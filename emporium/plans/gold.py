@@ -19,7 +19,7 @@ only after measuring it, and splits skewed keys (a hot product or seller).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ from emporium.functions.text import cut, text_length
 from emporium.operators.impute import impute_global_mean
 from emporium.operators.keys import (add_unknown_member, attach_key, key_lookup,
                                      sentinel_to_null, with_surrogate_key)
+from emporium.plans.lazy import LazyTables
 
 UNKNOWN_PRODUCT = {"product_key": -1, "product_id": "UNKNOWN", "product_category_name": "Unknown"}
 CARD_TYPES = ["credit_card", "debit_card"]
@@ -196,12 +197,13 @@ def sale_reasons() -> Column:
 
 
 def sales_candidates(items: DataFrame, orders_one: DataFrame) -> DataFrame:
-    """Silver items of known orders, with the order's customer and times and the
-    reasons (possibly none) why the item cannot enter the sales fact."""
-    order_cols = orders_one.select("order_id", "customer_id", "order_purchase_timestamp",
-                                   "order_estimated_delivery_date",
-                                   "order_delivered_customer_date")
-    return items.join(order_cols, "order_id").withColumn("reasons", sale_reasons())
+    """Silver items of known orders, with the order's customer (and its key, when
+    `orders_one` carries it) and times, and the reasons (possibly none) why the
+    item cannot enter the sales fact."""
+    keep = ["order_id", "customer_id", "order_purchase_timestamp",
+            "order_estimated_delivery_date", "order_delivered_customer_date"]
+    keep += [c for c in ["customer_key"] if c in orders_one.columns]
+    return items.join(orders_one.select(*keep), "order_id").withColumn("reasons", sale_reasons())
 
 
 def sales_rejects(candidates: DataFrame) -> DataFrame:
@@ -214,8 +216,9 @@ def fact_sales(candidates: DataFrame, customer_keys: DataFrame, product_keys: Da
     """One row per valid sold item with dimension keys (0 when not found), date keys
     (delivered NULL when there is no delivery), price, freight and payment key."""
     valid = candidates.filter(F.size("reasons") == 0)
-    with_pay = valid.join(payment_of_order, "order_id", "left")
-    keyed = attach_key(with_pay, customer_keys, ["customer_id"], "customer_key")
+    keyed = valid.join(payment_of_order, "order_id", "left")
+    if "customer_key" not in keyed.columns:
+        keyed = attach_key(keyed, customer_keys, ["customer_id"], "customer_key")
     keyed = attach_key(keyed, product_keys, ["product_id"], "product_key")
     keyed = attach_key(keyed, seller_keys, ["seller_id"], "seller_key")
     sales = keyed.select(
@@ -232,8 +235,11 @@ def fact_order_reviews(reviews: DataFrame, orders_one: DataFrame,
     """Review rows (repeats kept) of known orders. The source never links a review to
     a product, so every product key is the unknown member -1; the per-product view
     is `review_product_links`."""
-    known = reviews.join(orders_one.select("order_id", "customer_id"), "order_id")
-    keyed = attach_key(known, customer_keys, ["customer_id"], "customer_key")
+    if "customer_key" in orders_one.columns:
+        keyed = reviews.join(orders_one.select("order_id", "customer_key"), "order_id")
+    else:
+        known = reviews.join(orders_one.select("order_id", "customer_id"), "order_id")
+        keyed = attach_key(known, customer_keys, ["customer_id"], "customer_key")
     return keyed.select(
         cut("review_id", REVIEW_ID_WIDTH).alias("review_id"),
         cut("order_id", REVIEW_ID_WIDTH).alias("order_id"),
@@ -293,55 +299,126 @@ def review_product_links(reviews: DataFrame, sales: DataFrame, products: DataFra
 
 # ---------------------------------------------------------------- the whole model
 
-@dataclass
-class GoldModel:
-    """The gold tables and the intermediate results other jobs reuse."""
-    tables: dict[str, DataFrame]
-    rejects: DataFrame
-    sales_candidates: DataFrame
-    zip_rows: DataFrame
-    review_links: DataFrame
-
-
 GOLD_TABLES = ["dim_customer", "dim_product", "dim_seller", "dim_payment_type", "dim_time",
                "dim_geolocation", "fact_order_header", "fact_sales", "fact_order_reviews",
                "fact_geolocation"]
 
 
-def build_gold(silver: dict[str, DataFrame], calendar_start: str | None = None,
+class GoldModel:
+    """The gold tables of one silver layer, and the intermediate results other jobs
+    reuse. Everything is planned on first use, in dependency order: dimensions,
+    then location recovery and links, then facts. Key lookups use the keyed
+    members before their location link, so a fact never waits on the location
+    dimension it does not read."""
+
+    def __init__(self, silver, calendar_start: str | None = None,
+                 calendar_end: str | None = None):
+        self.silver = silver
+        self.calendar = (calendar_start, calendar_end)
+        self.tables = LazyTables({name: getattr(self, "_" + name) for name in GOLD_TABLES})
+
+    # dimensions
+    @cached_property
+    def customer_members(self) -> DataFrame:
+        return customer_members(self.silver["customers"])
+
+    @cached_property
+    def seller_members(self) -> DataFrame:
+        return seller_members(self.silver["sellers"])
+
+    @cached_property
+    def zip_rows(self) -> DataFrame:
+        return geolocation_zip_rows(self.silver["geolocation"])
+
+    def _dim_geolocation(self) -> DataFrame:
+        geo = recover_geolocations(self.zip_rows, self.customer_members.select(
+            "customer_city", "customer_state"))
+        return recover_geolocations(geo, self.seller_members.select("seller_city", "seller_state"))
+
+    def _dim_customer(self) -> DataFrame:
+        return link_geolocation(self.customer_members, self.tables["dim_geolocation"],
+                                "customer_city", "customer_state")
+
+    def _dim_seller(self) -> DataFrame:
+        return link_geolocation(self.seller_members, self.tables["dim_geolocation"],
+                                "seller_city", "seller_state")
+
+    def _dim_payment_type(self) -> DataFrame:
+        return dim_payment_type(self.silver["order_payments"])
+
+    def _dim_product(self) -> DataFrame:
+        return dim_product(self.silver["products"])
+
+    def _dim_time(self) -> DataFrame:
+        return dim_time(self.silver["orders"], *self.calendar)
+
+    # key lookups
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        return key_lookup(self.customer_members, ["customer_id"], "customer_key")
+
+    @cached_property
+    def product_keys(self) -> DataFrame:
+        products = self.tables["dim_product"]
+        return key_lookup(products.filter(F.col("product_key") > 0), ["product_id"], "product_key")
+
+    @cached_property
+    def seller_keys(self) -> DataFrame:
+        return key_lookup(self.seller_members, ["seller_id"], "seller_key")
+
+    @cached_property
+    def orders_one(self) -> DataFrame:
+        return one_order_per_id(self.silver["orders"])
+
+    @cached_property
+    def keyed_orders(self) -> DataFrame:
+        """One row per order with its customer key, joined once at order level so the
+        item-sized facts need no join on the customer."""
+        return attach_key(self.orders_one, self.customer_keys, ["customer_id"], "customer_key")
+
+    # facts
+    @cached_property
+    def _header(self) -> tuple[DataFrame, DataFrame]:
+        return fact_order_header(self.silver["orders"], self.customer_keys)
+
+    def _fact_order_header(self) -> DataFrame:
+        return self._header[0]
+
+    @cached_property
+    def sales_candidates(self) -> DataFrame:
+        return sales_candidates(self.silver["order_items"], self.keyed_orders)
+
+    def _fact_sales(self) -> DataFrame:
+        payment_keys = key_lookup(self.tables["dim_payment_type"], ["payment_type"], "payment_key")
+        return fact_sales(self.sales_candidates, self.customer_keys, self.product_keys,
+                          self.seller_keys,
+                          order_payment_keys(self.silver["order_payments"], payment_keys))
+
+    def _fact_order_reviews(self) -> DataFrame:
+        return fact_order_reviews(self.silver["order_reviews"], self.keyed_orders,
+                                  self.customer_keys)
+
+    @cached_property
+    def _geo_fact(self) -> tuple[DataFrame, DataFrame]:
+        return fact_geolocation(self.orders_one, self.silver["order_items"],
+                                self.silver["customers"], self.zip_rows)
+
+    def _fact_geolocation(self) -> DataFrame:
+        return self._geo_fact[0]
+
+    @cached_property
+    def rejects(self) -> DataFrame:
+        """Rows kept out of the facts, with the rules they broke."""
+        return (self._header[1].unionByName(sales_rejects(self.sales_candidates))
+                .unionByName(self._geo_fact[1]))
+
+    @cached_property
+    def review_links(self) -> DataFrame:
+        return review_product_links(self.tables["fact_order_reviews"], self.tables["fact_sales"],
+                                    self.tables["dim_product"])
+
+
+def build_gold(silver, calendar_start: str | None = None,
                calendar_end: str | None = None) -> GoldModel:
-    """All gold tables from the silver tables, as lazy plans, in dependency order:
-    dimensions, then location recovery and links, then facts."""
-    customers, sellers = customer_members(silver["customers"]), seller_members(silver["sellers"])
-    zip_rows = geolocation_zip_rows(silver["geolocation"])
-    geo = recover_geolocations(zip_rows, customers.select("customer_city", "customer_state"))
-    geo = recover_geolocations(geo, sellers.select("seller_city", "seller_state"))
-    d_customer = link_geolocation(customers, geo, "customer_city", "customer_state")
-    d_seller = link_geolocation(sellers, geo, "seller_city", "seller_state")
-    d_payment = dim_payment_type(silver["order_payments"])
-    d_product = dim_product(silver["products"])
-    d_time = dim_time(silver["orders"], calendar_start, calendar_end)
-
-    customer_keys = key_lookup(d_customer, ["customer_id"], "customer_key")
-    product_keys = key_lookup(d_product.filter(F.col("product_key") > 0), ["product_id"],
-                              "product_key")
-    seller_keys = key_lookup(d_seller, ["seller_id"], "seller_key")
-    payment_keys = key_lookup(d_payment, ["payment_type"], "payment_key")
-
-    orders_one = one_order_per_id(silver["orders"])
-    header, header_rejects = fact_order_header(silver["orders"], customer_keys)
-    candidates = sales_candidates(silver["order_items"], orders_one)
-    sales = fact_sales(candidates, customer_keys, product_keys, seller_keys,
-                       order_payment_keys(silver["order_payments"], payment_keys))
-    reviews = fact_order_reviews(silver["order_reviews"], orders_one, customer_keys)
-    geo_fact, geo_rejects = fact_geolocation(orders_one, silver["order_items"],
-                                             silver["customers"], zip_rows)
-    rejects = header_rejects.unionByName(sales_rejects(candidates)).unionByName(geo_rejects)
-    tables = {
-        "dim_customer": d_customer, "dim_product": d_product, "dim_seller": d_seller,
-        "dim_payment_type": d_payment, "dim_time": d_time, "dim_geolocation": geo,
-        "fact_order_header": header, "fact_sales": sales, "fact_order_reviews": reviews,
-        "fact_geolocation": geo_fact,
-    }
-    links = review_product_links(reviews, sales, d_product)
-    return GoldModel(tables, rejects, candidates, zip_rows, links)
+    """The gold model of a silver layer (lazy plans)."""
+    return GoldModel(silver, calendar_start, calendar_end)

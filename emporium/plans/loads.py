@@ -125,8 +125,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str
     resumes after the last completed layer and rebuilds nothing before it. Only
     when all layers succeed is the run appended to `<warehouse>/published`, so
     readers (see `published_root`) see the previous or the new complete run,
-    never a mix. Every table written appends an audit row. `fail_at` names a table
-    whose write is made to fail, to exercise restarts.
+    never a mix. Every table written appends an audit row. `fail_at`, as
+    "layer.table", makes that layer's input table fail when read, to exercise restarts.
 
     Returns the run id and one row per written table: layer, table_name, rows.
     """
@@ -137,14 +137,15 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str
         for layer in LAYERS:
             if exists(spark, _marker(root, layer)):
                 continue
+            broken = fail_at.split(".", 1)[1] if fail_at and fail_at.startswith(layer + ".") else None
             if layer == "bronze":
-                counts = load_bronze(spark, _failing(read_raw_tables(spark, raw_dir), fail_at),
+                counts = load_bronze(spark, _failing(read_raw_tables(spark, raw_dir), broken),
                                      root, audit)
             elif layer == "silver":
-                counts = load_silver(spark, _failing(stored_layer(spark, root, "bronze"), fail_at),
+                counts = load_silver(spark, _failing(stored_layer(spark, root, "bronze"), broken),
                                      root, audit, strict)
             else:
-                counts = load_gold(spark, _failing(stored_layer(spark, root, "silver"), fail_at),
+                counts = load_gold(spark, _failing(stored_layer(spark, root, "silver"), broken),
                                    root, audit, strict)
             _counts(spark, layer, counts).coalesce(1).write.mode("overwrite").parquet(
                 _marker(root, layer))
@@ -166,7 +167,7 @@ def _failing(tables: dict[str, DataFrame], fail_at: str | None) -> dict[str, Dat
     broken = df.withColumn(first, F.when(F.lit(True), F.raise_error(
         F.lit(f"forced failure while loading {fail_at}"))).otherwise(F.col(first)).cast(
         df.schema[first].dataType))
-    return {**tables, fail_at: broken}
+    return {**{k: tables[k] for k in tables}, fail_at: broken}
 
 
 def published_root(spark: SparkSession, warehouse: str) -> str | None:
@@ -184,6 +185,3 @@ def run_audit(spark: SparkSession, warehouse: str, run_id: str) -> DataFrame:
     return (spark.read.parquet(audit_log(warehouse)).filter(F.col("run_id") == run_id)
             .select("layer", "table_name", "rows", "seconds", "status", "error"))
 
-
-def silver_counts(counts: dict[str, int]) -> dict[str, int]:
-    return {k: counts[k] for k in SILVER_TABLES if k in counts}

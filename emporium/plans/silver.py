@@ -14,6 +14,7 @@ from emporium.functions.parse import round_to_second, to_int, to_timestamp
 from emporium.functions.text import clean_category, standardise, strip_end_quotes, trim_spaces
 from emporium.operators.cleaning import enforce_chronology, keep_first, null_negatives
 from emporium.operators.impute import approx_group_medians, group_medians, impute_group_median
+from emporium.plans.lazy import LazyTables
 
 MEDIAN_MEASURES = ["product_description_length", "product_weight_g", "product_length_cm",
                    "product_height_cm", "product_width_cm"]
@@ -141,18 +142,18 @@ def silver_geolocation(bronze_geo: DataFrame) -> DataFrame:
                  F.max(standardise("geolocation_state")).alias("geolocation_state")))
 
 
-def silver_tables(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All nine silver tables from the bronze tables (lazy plans)."""
-    return {
-        "products": silver_products(bronze["products"],
-                                    bronze["product_category_name_translation"]),
-        "orders": silver_orders(bronze["orders"]),
-        "order_items": silver_order_items(bronze["order_items"]),
-        "product_category_name_translation": silver_category_names(
+def silver_tables(bronze) -> LazyTables:
+    """All nine silver tables from the bronze tables, each planned on first use."""
+    return LazyTables({
+        "products": lambda: silver_products(bronze["products"],
+                                            bronze["product_category_name_translation"]),
+        "orders": lambda: silver_orders(bronze["orders"]),
+        "order_items": lambda: silver_order_items(bronze["order_items"]),
+        "product_category_name_translation": lambda: silver_category_names(
             bronze["product_category_name_translation"]),
-        "sellers": silver_sellers(bronze["sellers"]),
-        "order_payments": silver_order_payments(bronze["order_payments"]),
-        "customers": silver_customers(bronze["customers"]),
-        "geolocation": silver_geolocation(bronze["geolocation"]),
-        "order_reviews": silver_order_reviews(bronze["order_reviews_raw"]),
-    }
+        "sellers": lambda: silver_sellers(bronze["sellers"]),
+        "order_payments": lambda: silver_order_payments(bronze["order_payments"]),
+        "customers": lambda: silver_customers(bronze["customers"]),
+        "geolocation": lambda: silver_geolocation(bronze["geolocation"]),
+        "order_reviews": lambda: silver_order_reviews(bronze["order_reviews_raw"]),
+    })

@@ -65,10 +65,12 @@ def read_raw_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return spark.read.schema(text_schema(cols)).parquet(raw_path(raw_dir, table)).select(*cols)
 
 
-def read_raw_tables(spark: SparkSession, raw_dir: str,
-                    tables: list[str] | None = None) -> dict[str, DataFrame]:
-    """The raw tables (all nine by default) keyed by their short name."""
-    return {t: read_raw_table(spark, raw_dir, t) for t in (tables or list(RAW_COLUMNS))}
+def read_raw_tables(spark: SparkSession, raw_dir: str, tables: list[str] | None = None):
+    """The raw tables (all nine by default) keyed by their short name; each is
+    opened on first use."""
+    from emporium.plans.lazy import LazyTables
+    return LazyTables({t: (lambda t=t: read_raw_table(spark, raw_dir, t))
+                       for t in (tables or list(RAW_COLUMNS))})
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
