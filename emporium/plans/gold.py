@@ -302,6 +302,10 @@ def review_product_links(reviews: DataFrame, sales: DataFrame, products: DataFra
 GOLD_TABLES = ["dim_customer", "dim_product", "dim_seller", "dim_payment_type", "dim_time",
                "dim_geolocation", "fact_order_header", "fact_sales", "fact_order_reviews",
                "fact_geolocation"]
+# The order a load writes them in: each table after the ones it reads.
+LOAD_ORDER = ["dim_geolocation", "dim_customer", "dim_seller", "dim_payment_type", "dim_product",
+              "dim_time", "fact_order_header", "fact_sales", "fact_order_reviews",
+              "fact_geolocation"]
 
 
 class GoldModel:
@@ -352,10 +356,17 @@ class GoldModel:
     def _dim_time(self) -> DataFrame:
         return dim_time(self.silver["orders"], *self.calendar)
 
-    # key lookups
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Use a stored copy of a gold table from now on; tables planned afterwards
+        read it instead of recomputing it."""
+        self.tables.pin(name, df)
+
+    # key lookups: from a stored dimension when one is pinned, else from the keyed
+    # members (the same keys, without waiting on the location link)
     @cached_property
     def customer_keys(self) -> DataFrame:
-        return key_lookup(self.customer_members, ["customer_id"], "customer_key")
+        source = self.tables.built("dim_customer") or self.customer_members
+        return key_lookup(source, ["customer_id"], "customer_key")
 
     @cached_property
     def product_keys(self) -> DataFrame:
@@ -364,7 +375,8 @@ class GoldModel:
 
     @cached_property
     def seller_keys(self) -> DataFrame:
-        return key_lookup(self.seller_members, ["seller_id"], "seller_key")
+        source = self.tables.built("dim_seller") or self.seller_members
+        return key_lookup(source, ["seller_id"], "seller_key")
 
     @cached_property
     def orders_one(self) -> DataFrame:

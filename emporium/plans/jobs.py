@@ -1,12 +1,14 @@
 """Runnable jobs: one function of (spark, raw_dir) per warehouse table, check,
 question and load.
 
-`raw_dir` is the folder holding the nine raw export tables. Jobs that build a
-table also store it, in a fresh run folder under the session's warehouse
-folder (see `emporium.sources.store.warehouse_root`), and return the stored
-table. Question jobs plan every layer from the raw tables and run only what the
-question reads; in production, questions run over a stored gold layer instead
-(see `business_questions_report`).
+`raw_dir` is the folder holding the nine raw export tables. Bronze and silver
+jobs type or clean their table and store it in a fresh folder under the
+session's warehouse folder (see `emporium.sources.store.warehouse_root`).
+Gold tables, checks and questions are answered from the current published
+load of the same raw files: the latest full refresh whose fingerprint (raw file
+metadata and code version) matches, run first if there is none. So a day's
+questions share one load, and each question is a pruned scan of stored gold
+tables rather than a replanning of every layer.
 """
 
 from __future__ import annotations
@@ -17,12 +19,13 @@ from pyspark.sql import functions as F
 from emporium.plans import bronze as B
 from emporium.plans import questions as Q
 from emporium.plans import silver as S
-from emporium.plans.loads import (LoadAudit, full_refresh, load_bronze as _load_bronze,
-                                  load_gold as _load_gold, load_silver as _load_silver,
-                                  run_audit)
+from emporium.plans.gold import review_product_links as _review_links
+from emporium.plans.loads import (LoadAudit, current_run, full_refresh,
+                                  load_bronze as _load_bronze, load_gold as _load_gold,
+                                  load_silver as _load_silver, run_audit)
 from emporium.plans.quality import check_foreign_keys as _fk, check_primary_keys as _pk
 from emporium.plans.quality import key_violations, profile_tables as _profile
-from emporium.plans.warehouse import Layers, layers_from_raw, stored_layer
+from emporium.plans.warehouse import stored_layer
 from emporium.sources.raw import EXPORT_NAMES, read_raw_table, read_raw_tables
 from emporium.sources.store import new_run_dir, read_table, warehouse_root, write_table
 
@@ -42,12 +45,13 @@ def _raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return read_raw_table(spark, raw_dir, table)
 
 
-def _layers(spark: SparkSession, raw_dir: str) -> Layers:
-    return layers_from_raw(spark, raw_dir)
+def _run_root(spark: SparkSession, raw_dir: str) -> str:
+    return current_run(spark, raw_dir, warehouse_root(spark))
 
 
 def _gold(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return _layers(spark, raw_dir).gold.tables
+    """The stored gold layer of the current load of these raw files."""
+    return stored_layer(spark, _run_root(spark, raw_dir), "gold")
 
 
 # ---------------------------------------------------------------- bronze
@@ -166,13 +170,10 @@ def silver_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- gold
 
-def _gold_table(spark: SparkSession, raw_dir: str, name: str, with_rejects: str | None = None
-                ) -> DataFrame:
-    model = _layers(spark, raw_dir).gold
-    extra = None
-    if with_rejects:
-        extra = {"gold_rejects": model.rejects.filter(F.col("table_name") == with_rejects)}
-    return _stored(spark, model.tables[name], "gold", name, extra)
+def _gold_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """A gold table as written by the current load, with every repair applied; its
+    rejects are stored beside it in the load's quality folder."""
+    return read_table(spark, _run_root(spark, raw_dir), "gold", name)
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -200,11 +201,11 @@ def dim_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_order_header(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _gold_table(spark, raw_dir, "fact_order_header", with_rejects="fact_order_header")
+    return _gold_table(spark, raw_dir, "fact_order_header")
 
 
 def fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _gold_table(spark, raw_dir, "fact_sales", with_rejects="fact_sales")
+    return _gold_table(spark, raw_dir, "fact_sales")
 
 
 def fact_order_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -212,27 +213,29 @@ def fact_order_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def fact_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _gold_table(spark, raw_dir, "fact_geolocation", with_rejects="fact_geolocation")
+    return _gold_table(spark, raw_dir, "fact_geolocation")
 
 
 def review_product_links(spark: SparkSession, raw_dir: str) -> DataFrame:
-    links = _layers(spark, raw_dir).gold.review_links.select(
-        "review_id", "order_id", "product_id", "review_score")
-    return _stored(spark, links, "gold", "review_product_links")
+    """Each review linked to the distinct products of its order, from the current load."""
+    gold = _gold(spark, raw_dir)
+    links = _review_links(gold["fact_order_reviews"], gold["fact_sales"], gold["dim_product"])
+    return _stored(spark, links.select("review_id", "order_id", "product_id", "review_score"),
+                   "gold", "review_product_links")
 
 
 def sales_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
-    model = _layers(spark, raw_dir).gold
-    rejects = (model.rejects.filter(F.col("table_name") == "fact_sales")
-               .select("order_id", "order_item_id", "reasons"))
-    return _stored(spark, rejects, "quality", "sales_rejects")
+    """Items kept out of the sales fact by the current load, with their reasons."""
+    rejects = read_table(spark, _run_root(spark, raw_dir), "quality", "gold_rejects")
+    return (rejects.filter(F.col("table_name") == "fact_sales")
+            .select("order_id", "order_item_id", "reasons"))
 
 
 # ---------------------------------------------------------------- checks and profiles
 
 def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    layers = _layers(spark, raw_dir)
-    return _pk(silver=layers.silver, gold=layers.gold.tables)
+    root = _run_root(spark, raw_dir)
+    return _pk(silver=stored_layer(spark, root, "silver"), gold=stored_layer(spark, root, "gold"))
 
 
 def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -409,11 +412,9 @@ def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def business_questions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Load the warehouse, answer every question and measure from the stored gold
-    layer, store each answer as its own table and report rows per answer."""
-    warehouse = warehouse_root(spark)
-    run_id, _ = full_refresh(spark, raw_dir, warehouse)
-    root = f"{warehouse}/runs/{run_id}"
+    """Answer every question and measure from the stored gold layer of the current
+    load, store each answer as its own table and report rows per answer."""
+    root = _run_root(spark, raw_dir)
     gold = stored_layer(spark, root, "gold")
     counts = {}
     for name, question in {**Q.QUESTIONS, **Q.DASHBOARD_MEASURES}.items():
@@ -423,11 +424,10 @@ def business_questions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Refresh the dashboard's five pages from one published gold load and report
-    the rows of each page."""
-    warehouse = warehouse_root(spark)
-    run_id, _ = full_refresh(spark, raw_dir, warehouse)
-    root = f"{warehouse}/runs/{run_id}"
+    """Refresh the dashboard's five pages from one published gold load (the current
+    one) and report the rows of each page."""
+    root = _run_root(spark, raw_dir)
+    run_id = root.rsplit("/", 1)[-1]
     gold = stored_layer(spark, root, "gold")
     pages = {name: write_table(measure(gold), root, "dashboard", name)
              for name, measure in Q.DASHBOARD_MEASURES.items()}

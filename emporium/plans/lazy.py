@@ -22,6 +22,14 @@ class LazyTables(Mapping):
             self._built[name] = self._factories[name]()
         return self._built[name]
 
+    def pin(self, name: str, df: DataFrame) -> None:
+        """Use `df` (e.g. the stored copy of the table) from now on."""
+        self._built[name] = df
+
+    def built(self, name: str) -> DataFrame | None:
+        """The table if it was already planned or pinned, else None."""
+        return self._built.get(name)
+
     def __iter__(self) -> Iterator[str]:
         return iter(self._factories)
 

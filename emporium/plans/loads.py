@@ -8,22 +8,25 @@ readers only when all three layers have succeeded.
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
 import time
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.plans.bronze import bronze_tables
-from emporium.plans.gold import GOLD_TABLES, build_gold
+from emporium.plans.gold import LOAD_ORDER, build_gold
 from emporium.plans.quality import check_foreign_keys, check_primary_keys
 from emporium.plans.silver import silver_tables
 from emporium.plans.warehouse import SILVER_TABLES, stored_layer
-from emporium.sources.raw import read_raw_tables
-from emporium.sources.store import exists, table_path, write_table
+from emporium.sources.raw import EXPORT_NAMES, read_raw_tables
+from emporium.sources.store import exists, read_table, table_path, write_table
 
 LAYERS = ["bronze", "silver", "gold"]
 AUDIT_SCHEMA = T.StructType([
@@ -33,7 +36,8 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()), T.StructField("recorded_at", T.TimestampNTZType()),
 ])
 COUNTS_SCHEMA = "layer string, table_name string, rows bigint"
-PUBLISHED_SCHEMA = "run_id string, root string, published_at timestamp_ntz"
+PUBLISHED_SCHEMA = ("run_id string, root string, published_at timestamp_ntz, raw_dir string, "
+                    "fingerprint string")
 
 
 @dataclass
@@ -93,7 +97,10 @@ def load_gold(spark: SparkSession, silver: dict[str, DataFrame], root: str,
     """Write the ten gold tables with every repair applied, the rejects, and the
     primary and foreign key reports."""
     model = build_gold(silver)
-    counts = {name: audit.write(model.tables[name], root, "gold", name) for name in GOLD_TABLES}
+    counts = {}
+    for name in LOAD_ORDER:
+        counts[name] = audit.write(model.tables[name], root, "gold", name)
+        model.pin(name, read_table(spark, root, "gold", name))
     audit.write(model.rejects, root, "quality", "gold_rejects")
     stored = stored_layer(spark, root, "gold")
     audit.write(check_primary_keys(gold=stored), root, "quality", "gold_primary_keys")
@@ -116,8 +123,47 @@ def audit_log(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/audit"
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """A digest of this library's source, so a load made by other code is never reused."""
+    digest = hashlib.sha256()
+    for path in sorted(pathlib.Path(__file__).resolve().parents[1].rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:16]
+
+
+def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
+    """A digest of the raw export files (paths, sizes and modification times) and of
+    the code version. File metadata is listed by Spark without reading contents,
+    and combined into one value by an aggregate, however many files there are."""
+    names = "|".join(EXPORT_NAMES.values())
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(raw_dir).select("path", "modificationTime", "length")
+             .filter(F.col("path").rlike(f"/({names})[^/]*(/|$)")))
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("path", "modificationTime", "length") % (1 << 40)).alias("h")
+                    ).first()
+    return f"{code_version()}-{row['n']}-{row['h']}"
+
+
+def current_run(spark: SparkSession, raw_dir: str, warehouse: str) -> str:
+    """The folder of a published run built from exactly these raw files by this code;
+    a full refresh is run and published first when there is none."""
+    fingerprint = source_fingerprint(spark, raw_dir)
+    log = published_log(warehouse)
+    if exists(spark, log):
+        match = (spark.read.schema(PUBLISHED_SCHEMA).parquet(log)
+                 .filter(F.col("fingerprint") == fingerprint)
+                 .orderBy(F.desc("published_at"), F.desc("run_id")).limit(1).collect())
+        if match:
+            return match[0]["root"]
+    run_id, _ = full_refresh(spark, raw_dir, warehouse, fingerprint=fingerprint)
+    return f"{warehouse.rstrip('/')}/runs/{run_id}"
+
+
 def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str | None = None,
-                 strict: bool = False, fail_at: str | None = None) -> tuple[str, DataFrame]:
+                 strict: bool = False, fail_at: str | None = None,
+                 fingerprint: str | None = None) -> tuple[str, DataFrame]:
     """Run raw to bronze to silver to gold as one full refresh.
 
     The run lives in `<warehouse>/runs/<run_id>`. After each layer, its table counts
@@ -152,7 +198,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str
     finally:
         audit.append_to(spark, audit_log(warehouse))
     published = spark.createDataFrame(
-        [(run_id, root, datetime.now(timezone.utc).replace(tzinfo=None))], PUBLISHED_SCHEMA)
+        [(run_id, root, datetime.now(timezone.utc).replace(tzinfo=None), raw_dir,
+          fingerprint or source_fingerprint(spark, raw_dir))], PUBLISHED_SCHEMA)
     published.coalesce(1).write.mode("append").parquet(published_log(warehouse))
     markers = [spark.read.parquet(_marker(root, layer)) for layer in LAYERS]
     return run_id, markers[0].unionByName(markers[1]).unionByName(markers[2])
@@ -175,7 +222,8 @@ def published_root(spark: SparkSession, warehouse: str) -> str | None:
     log = published_log(warehouse)
     if not exists(spark, log):
         return None
-    latest = spark.read.parquet(log).orderBy(F.desc("published_at"), F.desc("run_id")).limit(1)
+    latest = (spark.read.schema(PUBLISHED_SCHEMA).parquet(log)
+              .orderBy(F.desc("published_at"), F.desc("run_id")).limit(1))
     rows = latest.collect()
     return rows[0]["root"] if rows else None
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.emporium.warehouse.dir"
 
@@ -20,11 +19,13 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, layer: str, name: str) -> int:
-    """Overwrite one table and return the rows written, counted while writing."""
-    obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
-    (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-       .write.mode("overwrite").parquet(table_path(root, layer, name)))
-    return int(obs.get["rows"])
+    """Overwrite one table and return the rows written.
+
+    The count is read back from the committed files, whose Parquet footers hold
+    the row counts, so no data is scanned again."""
+    path = table_path(root, layer, name)
+    df.write.mode("overwrite").parquet(path)
+    return int(df.sparkSession.read.parquet(path).count())
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:

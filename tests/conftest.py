@@ -42,6 +42,12 @@ def medium_dir() -> str:
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")
+
+
 def duckdb_over(raw_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the raw export tables as views under their names."""
     con = duckdb.connect()

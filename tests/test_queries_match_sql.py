@@ -15,15 +15,20 @@ CASES = dict(STATEMENTS)
 CASES["profile_tables"] = profile_tables_sql(RAW_COLUMNS, EXPORT_NAMES)
 
 
-@pytest.fixture(scope="module")
-def con(medium_dir):
-    return duckdb_over(medium_dir)
-
-
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, medium_dir, con, name):
-    df = getattr(jobs, name)(spark, medium_dir)
+def check(spark, raw_dir, name):
+    con = duckdb_over(raw_dir)
+    df = getattr(jobs, name)(spark, raw_dir)
     expected = con.execute(CASES[name]).fetchall()
     cols = [d[0] for d in con.description]
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     assert_same_rows(df.collect(), expected, name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, medium_dir, name):
+    check(spark, medium_dir, name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    check(spark, odd_dir, name)
