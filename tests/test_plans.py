@@ -47,7 +47,7 @@ def top_level_lists(arguments: str) -> list[str]:
 
 def unpartitioned_windows(text: str) -> list[str]:
     found = []
-    for match in re.finditer(r"\(\d+\) Window\nArguments: (.*)", text):
+    for match in re.finditer(r"\(\d+\) Window\n(?:Input[^\n]*\n)?Arguments: (.*)", text):
         lists = top_level_lists(match.group(1))
         if len(lists) < 3:
             found.append(match.group(1))
