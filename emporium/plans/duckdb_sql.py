@@ -519,6 +519,25 @@ LOAD_SILVER = " UNION ALL ".join(
         ("order_reviews", SILVER_ORDER_REVIEWS)])
 
 
+LATE_DELIVERY_REVIEWS = f"""
+WITH o AS (SELECT order_id, min(order_delivered_customer_date) AS delivered,
+                  min(order_estimated_delivery_date) AS estimated
+           FROM ({SILVER_ORDERS}) GROUP BY 1),
+sold AS (SELECT DISTINCT order_id FROM ({SALES})),
+s AS (SELECT o.order_id,
+             CASE WHEN o.delivered IS NULL THEN 'not delivered'
+                  WHEN CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE) THEN 'late'
+                  ELSE 'on time' END AS delivery_status
+      FROM o JOIN sold ON o.order_id = sold.order_id),
+r AS (SELECT trim(order_id, '"') AS order_id, {_int('review_score')} AS score
+      FROM mp_order_reviews)
+SELECT s.delivery_status, count(*) AS reviews, CAST(sum(r.score) AS DOUBLE) / count(*) AS avg_score,
+       CAST(count(*) FILTER (WHERE r.score <= 2) AS DOUBLE) / count(*) * 100.0 AS low_score_percentage
+FROM r JOIN s ON r.order_id = s.order_id
+WHERE r.score BETWEEN 1 AND 5
+GROUP BY 1 ORDER BY 1"""
+
+
 def _profile(table: str, columns: list[str]) -> str:
     parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
              f"count(*) - count({c}) AS null_count FROM {table}" for c in columns]
@@ -579,6 +598,7 @@ STATEMENTS: dict[str, str] = {
     "delivery_performance": DELIVERY_PERFORMANCE,
     "stream_bronze_order_items": BRONZE_ORDER_ITEMS,
     "stream_monthly_revenue": STREAM_MONTHLY_REVENUE,
+    "late_delivery_reviews": LATE_DELIVERY_REVIEWS,
     "load_bronze": LOAD_BRONZE,
     "load_silver": LOAD_SILVER,
 }

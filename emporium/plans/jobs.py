@@ -45,6 +45,14 @@ def _raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return read_raw_table(spark, raw_dir, table)
 
 
+def answer_from_raw(spark: SparkSession, raw_dir: str, question: str) -> DataFrame:
+    """Answer one question or measure by planning every layer straight from the raw
+    export, storing nothing: for a one-off answer without a warehouse load."""
+    from emporium.plans.warehouse import layers_from_raw
+    gold = layers_from_raw(spark, raw_dir).gold.tables
+    return {**Q.QUESTIONS, **Q.DASHBOARD_MEASURES}[question](gold)
+
+
 def _run_root(spark: SparkSession, raw_dir: str) -> str:
     return current_run(spark, raw_dir, warehouse_root(spark))
 
@@ -353,6 +361,10 @@ def approx_buyers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.approx_buyers_by_state(_gold(spark, raw_dir))
 
 
+def late_delivery_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.late_delivery_reviews(_gold(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- loads
 
 def _counts_df(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -22,11 +22,6 @@ from emporium.operators.ranking import top_rows, value_ranks
 from emporium.plans.gold import review_product_links
 
 
-def _money(c: str = "price") -> Column:
-    """Exact decimal sum, reported as double."""
-    return F.sum(c)
-
-
 def _ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
     """num / den * scale in double; NULL when den is NULL or 0."""
     return F.when(den.isNotNull() & (den != 0),
@@ -424,6 +419,28 @@ def approx_buyers_by_state(gold: dict[str, DataFrame], rsd: float = 0.01) -> Dat
             .orderBy("geolocation_state"))
 
 
+def late_delivery_reviews(gold: dict[str, DataFrame]) -> DataFrame:
+    """Review scores by delivery status of the order: 'late' when delivered on a later
+    day than estimated, 'on time' otherwise, 'not delivered' without a delivery.
+
+    Only real scores (1 to 5) count, for orders with sales; the order's dates come
+    from the sales fact, reduced to one row per order before the join."""
+    per_order = gold["fact_sales"].groupBy("order_id").agg(
+        F.max("order_delivered_time_key").alias("_delivered"),
+        F.max("order_estimated_time_key").alias("_estimated"))
+    status = (F.when(F.col("_delivered").isNull(), "not delivered")
+              .when(F.col("_delivered") > F.col("_estimated"), "late").otherwise("on time"))
+    reviews = gold["fact_order_reviews"].filter(F.col("review_score").between(1, 5)).select(
+        "order_id", "review_score")
+    return (reviews.join(per_order.select("order_id", status.alias("delivery_status")), "order_id")
+            .groupBy("delivery_status")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 _ratio(F.sum("review_score"), F.count(F.lit(1))).alias("avg_score"),
+                 _ratio(F.count_if(F.col("review_score") <= 2), F.count(F.lit(1)), 100.0)
+                 .alias("low_score_percentage"))
+            .orderBy("delivery_status"))
+
+
 QUESTIONS = {
     "monthly_revenue": monthly_revenue,
     "customers_by_state": customers_by_state,
@@ -447,6 +464,11 @@ QUESTIONS = {
     "city_pareto": city_pareto,
 }
 
+# Further questions of the same warehouse, beyond the twenty.
+EXTRA_QUESTIONS = {
+    "late_delivery_reviews": late_delivery_reviews,
+}
+
 DASHBOARD_MEASURES = {
     "executive_kpis": executive_kpis,
     "sales_by_state": sales_by_state,

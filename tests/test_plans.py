@@ -16,7 +16,8 @@ from emporium.sources.store import warehouse_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
-ALL = {**Q.QUESTIONS, **Q.DASHBOARD_MEASURES, "approx_buyers_by_state": Q.approx_buyers_by_state}
+ALL = {**Q.QUESTIONS, **Q.DASHBOARD_MEASURES, **Q.EXTRA_QUESTIONS,
+       "approx_buyers_by_state": Q.approx_buyers_by_state}
 
 
 @pytest.fixture(scope="module")
