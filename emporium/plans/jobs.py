@@ -423,14 +423,20 @@ def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run_audit(spark, warehouse, run_id)
 
 
+def _reports_dir(spark: SparkSession, run_root: str) -> str:
+    return f"{warehouse_root(spark)}/reports/{run_root.rstrip('/').rsplit('/', 1)[-1]}"
+
+
 def business_questions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Answer every question and measure from the stored gold layer of the current
-    load, store each answer as its own table and report rows per answer."""
+    load, store each answer as its own table (under `<warehouse>/reports/<run id>`,
+    beside the load, which stays unchanged) and report rows per answer."""
     root = _run_root(spark, raw_dir)
     gold = stored_layer(spark, root, "gold")
+    reports = _reports_dir(spark, root)
     counts = {}
     for name, question in {**Q.QUESTIONS, **Q.DASHBOARD_MEASURES}.items():
-        counts[name] = write_table(question(gold), root, "answers", name)
+        counts[name] = write_table(question(gold), reports, "answers", name)
     return spark.createDataFrame([(k, v) for k, v in counts.items()],
                                  "question string, rows bigint")
 
@@ -441,7 +447,8 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = _run_root(spark, raw_dir)
     run_id = root.rsplit("/", 1)[-1]
     gold = stored_layer(spark, root, "gold")
-    pages = {name: write_table(measure(gold), root, "dashboard", name)
+    reports = _reports_dir(spark, root)
+    pages = {name: write_table(measure(gold), reports, "dashboard", name)
              for name, measure in Q.DASHBOARD_MEASURES.items()}
     return spark.createDataFrame([(run_id, k, v) for k, v in pages.items()],
                                  "run_id string, page string, rows bigint")

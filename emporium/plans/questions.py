@@ -73,11 +73,11 @@ def _product_scores(gold: dict[str, DataFrame], link: str) -> DataFrame:
     """Score sum and count per product key.
 
     link='order' counts a review once for each distinct catalogue product sold in
-    its order (or the unknown product if the order sold nothing). link='reference'
+    its order (or the unknown product if the order sold nothing). link='review_fact'
     uses the review fact's own product key, which is always the unknown member."""
     if link == "order":
         scored = _review_links(gold).filter(F.col("product_id").isNotNull())
-    elif link == "reference":
+    elif link == "review_fact":
         scored = gold["fact_order_reviews"]
     else:
         raise ValueError(f"unknown review link {link!r}")

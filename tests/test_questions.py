@@ -42,11 +42,11 @@ def test_lowest_rated_needs_more_than_five_reviews_and_truncates(spark):
     assert [(r.product_id, r.avg_rating) for r in Q.lowest_rated_products(gold).collect()] == [
         ("pa", 1)]
     assert [(r.product_id, r.avg_rating) for r in
-            Q.lowest_rated_products(gold, link="reference").collect()] == [("UNKNOWN", 1)]
+            Q.lowest_rated_products(gold, link="review_fact").collect()] == [("UNKNOWN", 1)]
     risky = [(r.seller_id, r.total_revenue, r.avg_seller_rating) for r in
              Q.risky_sellers(gold).collect()]
     assert risky == [("spa", 60.0, 1), ("spb", 50.0, 1)]
-    assert Q.risky_sellers(gold, link="reference").count() == 0
+    assert Q.risky_sellers(gold, link="review_fact").count() == 0
 
 
 def test_revenue_concentration_lets_the_top_tenth_in(spark):
