@@ -106,11 +106,16 @@ FOREIGN_KEYS = [
 
 def orphan_count(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str,
                  name: str) -> DataFrame:
-    """One row: rows of `child` whose non-NULL reference has no parent row."""
-    refs = child.select(F.col(child_col).alias("_ref")).filter(F.col("_ref").isNotNull())
+    """One row: rows of `child` whose non-NULL reference has no parent row.
+
+    References are counted per distinct value before the anti-join, so a value
+    held by most rows (every review points at the unknown product) is one row in
+    the join, not a hot partition."""
+    refs = (child.select(F.col(child_col).alias("_ref")).filter(F.col("_ref").isNotNull())
+            .groupBy("_ref").agg(F.count(F.lit(1)).alias("_rows")))
     parents = parent.select(F.col(parent_col).alias("_ref"))
     orphans = refs.join(parents, "_ref", "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("orphan_rows")).select(
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows")).select(
         F.lit(name).alias("link"), "orphan_rows")
 
 

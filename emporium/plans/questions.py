@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import date_key
 from emporium.functions.parse import int_div
-from emporium.operators.ranking import top_rows, value_ranks
+from emporium.operators.ranking import running_totals, top_rows, value_ranks
 from emporium.plans.gold import review_product_links
 
 
@@ -192,19 +192,24 @@ def market_basket(gold: dict[str, DataFrame]) -> DataFrame:
     sales of p.
 
     Pairs are never listed. Each sold product is matched only with the
-    categories present in its order, a set bounded by the category list, and a
-    running sum per (order, category) in product-id order gives the weight of
-    all earlier products of that category."""
+    categories present in its order, a set bounded by the category list. For
+    product b and category x, the weight of earlier products of x in the order
+    is a prefix sum in (order, x, product) order, computed by the distributed
+    running total (so one huge order is spread over many tasks) minus the total
+    before the (order, x) group starts."""
     per_product = gold["fact_sales"].groupBy("order_id", "product_key").agg(
         F.count(F.lit(1)).alias("_n"))
     products = gold["dim_product"].select("product_key", "product_id", "product_category_name")
     rows = per_product.join(products, "product_key")
     cats = rows.select("order_id", F.col("product_category_name").alias("_x")).distinct()
-    expanded = rows.join(cats, "order_id")
-    earlier = (Window.partitionBy("order_id", "_x").orderBy("product_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    prefix = F.sum(F.when(F.col("product_category_name") == F.col("_x"), F.col("_n"))).over(earlier)
-    weighted = expanded.withColumn("_before", F.coalesce(prefix, F.lit(0)))
+    expanded = rows.join(cats, "order_id").select(
+        "order_id", "_x", "product_id", "product_category_name", "_n")
+    weight = F.when(F.col("product_category_name") == F.col("_x"), F.col("_n")).otherwise(0)
+    ranked = running_totals(expanded, [F.col("order_id"), F.col("_x"), F.col("product_id")],
+                            weight.cast("long"))
+    starts = ranked.groupBy("order_id", "_x").agg(F.min("cum_before").alias("_start"))
+    weighted = (ranked.join(starts, ["order_id", "_x"])
+                .withColumn("_before", F.col("cum_before") - F.col("_start")))
     return (weighted.filter(F.col("_before") > 0)
             .groupBy(F.col("_x").alias("product_a"), F.col("product_category_name").alias("product_b"))
             .agg(F.sum(F.col("_n") * F.col("_before")).cast("long").alias("times_bought_together"))
