@@ -417,10 +417,12 @@ def warehouse_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The audit rows of one full refresh, read back from the stored audit table."""
+    """The audit rows of the bronze, silver and gold tables of one full refresh, read
+    back from the stored audit table (which also records the run's quality reports)."""
     warehouse = warehouse_root(spark)
     run_id, _ = full_refresh(spark, raw_dir, warehouse)
-    return run_audit(spark, warehouse, run_id)
+    return run_audit(spark, warehouse, run_id).filter(
+        F.col("layer").isin("bronze", "silver", "gold"))
 
 
 def _reports_dir(spark: SparkSession, run_root: str) -> str:

@@ -137,6 +137,7 @@ def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
     the code version. File metadata is listed by Spark without reading contents,
     and combined into one value by an aggregate, however many files there are."""
     names = "|".join(EXPORT_NAMES.values())
+    # matches '<name>.parquet' and '<name>.csv', whether a file or a folder of parts
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(raw_dir).select("path", "modificationTime", "length")
              .filter(F.col("path").rlike(f"/({names})[^/]*(/|$)")))
@@ -163,7 +164,8 @@ def current_run(spark: SparkSession, raw_dir: str, warehouse: str) -> str:
 
 def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str | None = None,
                  strict: bool = False, fail_at: str | None = None,
-                 fingerprint: str | None = None) -> tuple[str, DataFrame]:
+                 fingerprint: str | None = None, raw_format: str = "parquet"
+                 ) -> tuple[str, DataFrame]:
     """Run raw to bronze to silver to gold as one full refresh.
 
     The run lives in `<warehouse>/runs/<run_id>`. After each layer, its table counts
@@ -174,6 +176,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str
     never a mix. Every table written appends an audit row. `fail_at`, as
     "layer.table", makes that layer's input table fail when read, to exercise restarts.
 
+    `raw_format` is "parquet" (copies of the export) or "csv" (the export files).
+
     Returns the run id and one row per written table: layer, table_name, rows.
     """
     run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -185,8 +189,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str
                 continue
             broken = fail_at.split(".", 1)[1] if fail_at and fail_at.startswith(layer + ".") else None
             if layer == "bronze":
-                counts = load_bronze(spark, _failing(read_raw_tables(spark, raw_dir), broken),
-                                     root, audit)
+                raw = read_raw_tables(spark, raw_dir, fmt=raw_format)
+                counts = load_bronze(spark, _failing(raw, broken), root, audit)
             elif layer == "silver":
                 counts = load_silver(spark, _failing(stored_layer(spark, root, "bronze"), broken),
                                      root, audit, strict)

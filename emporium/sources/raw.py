@@ -47,8 +47,10 @@ EXPORT_NAMES: dict[str, str] = {
     "product_category_name_translation": "mp_category_names",
 }
 
-# Review text may hold commas, quotes and line breaks, so its CSV needs multi-line parsing.
-MULTILINE_TABLES = {"order_reviews"}
+# Tables whose values may hold carriage returns or line feeds (review text, English
+# category names, payment ids and values), so their CSV needs multi-line parsing.
+# A multi-line file is read by one task, so these exports should come in many files.
+MULTILINE_TABLES = {"order_reviews", "product_category_name_translation", "order_payments"}
 
 
 def text_schema(columns: list[str]) -> T.StructType:
@@ -65,25 +67,37 @@ def read_raw_table(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
     return spark.read.schema(text_schema(cols)).parquet(raw_path(raw_dir, table)).select(*cols)
 
 
-def read_raw_tables(spark: SparkSession, raw_dir: str, tables: list[str] | None = None):
+def read_raw_tables(spark: SparkSession, raw_dir: str, tables: list[str] | None = None,
+                    fmt: str = "parquet"):
     """The raw tables (all nine by default) keyed by their short name; each is
-    opened on first use."""
+    opened on first use. `fmt="csv"` reads `<raw_dir>/<export name>.csv` (a file
+    or a folder of part files) instead of the Parquet copies."""
     from emporium.plans.lazy import LazyTables
-    return LazyTables({t: (lambda t=t: read_raw_table(spark, raw_dir, t))
-                       for t in (tables or list(RAW_COLUMNS))})
+    if fmt == "csv":
+        def read(t):
+            return read_raw_csv(spark, f"{raw_dir.rstrip('/')}/{EXPORT_NAMES[t]}.csv", t)
+    elif fmt == "parquet":
+        def read(t):
+            return read_raw_table(spark, raw_dir, t)
+    else:
+        raise ValueError(f"unknown raw format {fmt!r}")
+    return LazyTables({t: (lambda t=t: read(t)) for t in (tables or list(RAW_COLUMNS))})
 
 
 def read_raw_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one export CSV by position as text, skipping the header row.
 
-    UTF-8, comma separated, '"' quoted with '""' as an escaped quote. Columns are
-    named by position, so a renamed header cannot shift them."""
+    UTF-8, comma separated, '"' quoted with '""' as an escaped quote. Spaces around
+    values are kept (blank text is data here, typed later). Columns are named by
+    position, so a renamed header cannot shift them."""
     cols = RAW_COLUMNS[table]
     return (spark.read.schema(text_schema(cols))
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", table in MULTILINE_TABLES)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE")
             .option("encoding", "UTF-8")
             .csv(path))

@@ -57,3 +57,25 @@ def test_a_failed_run_is_audited_not_published_and_resumes(spark, small_dir, war
     _, clean = full_refresh(spark, small_dir, tempfile.mkdtemp(prefix="emporium-wh-"))
     assert rows_of(counts) == rows_of(clean)
     assert os.path.isdir(f"{warehouse}/runs/r1/gold/fact_sales")
+
+
+def test_a_csv_export_loads_like_its_parquet_copy(spark, small_dir, warehouse):
+    """Write the raw tables as CSV files (quoted, with line breaks kept), load the
+    warehouse from them and from the Parquet copies, and compare every question."""
+    from emporium.plans import questions
+    from emporium.plans.warehouse import stored_layer
+    from emporium.sources.raw import EXPORT_NAMES, read_raw_tables
+
+    csv_dir = tempfile.mkdtemp(prefix="emporium-csv-export-")
+    for table, df in read_raw_tables(spark, small_dir).items():
+        (df.coalesce(1).write.mode("overwrite").option("header", True).option("quote", '"')
+         .option("escape", '"').option("quoteAll", True)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{csv_dir}/{EXPORT_NAMES[table]}.csv"))
+    run_csv, counts_csv = full_refresh(spark, csv_dir, warehouse, raw_format="csv")
+    run_pq, counts_pq = full_refresh(spark, small_dir, warehouse)
+    assert rows_of(counts_csv) == rows_of(counts_pq)
+    gold_csv = stored_layer(spark, f"{warehouse}/runs/{run_csv}", "gold")
+    gold_pq = stored_layer(spark, f"{warehouse}/runs/{run_pq}", "gold")
+    for name, question in {**questions.QUESTIONS, **questions.DASHBOARD_MEASURES}.items():
+        assert rows_of(question(gold_csv)) == rows_of(question(gold_pq)), name
