@@ -538,6 +538,38 @@ WHERE r.score BETWEEN 1 AND 5
 GROUP BY 1 ORDER BY 1"""
 
 
+SELLER_PERFORMANCE = f"""
+WITH o AS (SELECT order_id, min(order_delivered_customer_date) AS delivered,
+                  min(order_estimated_delivery_date) AS estimated
+           FROM ({SILVER_ORDERS}) GROUP BY 1),
+s AS (SELECT s.seller_id, s.order_id, s.price,
+             CASE WHEN o.delivered IS NOT NULL THEN 1 ELSE 0 END AS delivered,
+             CASE WHEN CAST(o.delivered AS DATE) > CAST(o.estimated AS DATE) THEN 1 ELSE 0 END AS late
+      FROM ({SALES}) s JOIN o ON s.order_id = o.order_id
+      WHERE s.seller_id IN (SELECT seller_id FROM ({BRONZE_SELLERS}))),
+r AS (SELECT trim(order_id, '"') AS order_id, sum({_int('review_score')}) AS ss, count(*) AS cc
+      FROM mp_order_reviews WHERE {_int('review_score')} BETWEEN 1 AND 5
+        AND trim(order_id, '"') IN (SELECT order_id FROM o)
+      GROUP BY 1),
+so AS (SELECT seller_id, order_id, count(*) AS items, sum(price) AS revenue,
+              sum(delivered) AS delivered, sum(late) AS late
+       FROM s GROUP BY 1, 2)
+SELECT so.seller_id, CAST(sum(items) AS BIGINT) AS items_sold,
+       CAST(sum(revenue) AS DOUBLE) AS revenue, count(*) AS orders,
+       CASE WHEN sum(delivered) > 0 THEN CAST(sum(late) AS DOUBLE) / sum(delivered) * 100.0 END
+           AS late_delivery_percentage,
+       CASE WHEN sum(r.cc) > 0 THEN CAST(sum(r.ss) AS DOUBLE) / sum(r.cc) END AS avg_review_score
+FROM so LEFT JOIN r ON so.order_id = r.order_id
+GROUP BY 1 ORDER BY revenue DESC, 1"""
+
+PAYMENT_INSTALLMENTS_PROFILE = f"""
+SELECT payment_type, payment_installments, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       CAST(sum(payment_value) AS DOUBLE) AS total_value,
+       CAST(sum(payment_value) AS DOUBLE) / nullif(count(payment_value), 0) AS avg_value
+FROM ({SILVER_ORDER_PAYMENTS}) WHERE payment_type IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2"""
+
+
 def _profile(table: str, columns: list[str]) -> str:
     parts = [f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
              f"count(*) - count({c}) AS null_count FROM {table}" for c in columns]
@@ -599,6 +631,8 @@ STATEMENTS: dict[str, str] = {
     "stream_bronze_order_items": BRONZE_ORDER_ITEMS,
     "stream_monthly_revenue": STREAM_MONTHLY_REVENUE,
     "late_delivery_reviews": LATE_DELIVERY_REVIEWS,
+    "seller_performance": SELLER_PERFORMANCE,
+    "payment_installments_profile": PAYMENT_INSTALLMENTS_PROFILE,
     "load_bronze": LOAD_BRONZE,
     "load_silver": LOAD_SILVER,
 }

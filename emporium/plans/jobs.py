@@ -365,6 +365,16 @@ def late_delivery_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.late_delivery_reviews(_gold(spark, raw_dir))
 
 
+def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.seller_performance(_gold(spark, raw_dir))
+
+
+def payment_installments_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Read from the silver payments of the current load."""
+    silver = read_table(spark, _run_root(spark, raw_dir), "silver", "order_payments")
+    return Q.payment_installments_profile(silver)
+
+
 # ---------------------------------------------------------------- loads
 
 def _counts_df(spark: SparkSession, counts: dict[str, int]) -> DataFrame:

@@ -469,9 +469,51 @@ QUESTIONS = {
     "city_pareto": city_pareto,
 }
 
+def seller_performance(gold: dict[str, DataFrame]) -> DataFrame:
+    """The seller scorecard: per catalogue seller, items sold, revenue, distinct
+    orders, the share of delivered items that arrived on a later day than
+    estimated, and the mean real score (1 to 5) of reviews of the seller's
+    orders, each review counted once per seller.
+
+    Sales are reduced to one row per (seller, order) before reviews are joined,
+    so a review is never multiplied by the items of its order."""
+    sales = gold["fact_sales"]
+    late = (F.col("order_delivered_time_key") > F.col("order_estimated_time_key")).cast("int")
+    per_order = sales.groupBy("seller_key", "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_revenue"),
+        F.count("order_delivered_time_key").alias("_delivered"), F.sum(late).alias("_late"))
+    scores = (gold["fact_order_reviews"].filter(F.col("review_score").between(1, 5))
+              .groupBy("order_id").agg(F.sum("review_score").alias("_s"),
+                                       F.count(F.lit(1)).alias("_c")))
+    per_seller = (per_order.join(scores, "order_id", "left").groupBy("seller_key").agg(
+        F.sum("_items").alias("items_sold"), F.sum("_revenue").alias("_revenue"),
+        F.count(F.lit(1)).alias("orders"), F.sum("_delivered").alias("_delivered"),
+        F.sum("_late").alias("_late"), F.sum("_s").alias("_s"), F.sum("_c").alias("_c")))
+    sellers = gold["dim_seller"].select("seller_key", "seller_id")
+    return (per_seller.join(sellers, "seller_key").select(
+        "seller_id", F.col("items_sold").cast("long"),
+        F.col("_revenue").cast("double").alias("revenue"), F.col("orders").cast("long"),
+        _ratio(F.col("_late"), F.col("_delivered"), 100.0).alias("late_delivery_percentage"),
+        _ratio(F.col("_s"), F.col("_c")).alias("avg_review_score"))
+        .orderBy(F.desc("revenue"), "seller_id"))
+
+
+def payment_installments_profile(silver_payments: DataFrame) -> DataFrame:
+    """Payments, distinct orders, total and mean value per payment type and number
+    of instalments, over the cleaned payments (negative values are missing and
+    left out of the sums)."""
+    typed = silver_payments.filter(F.col("payment_type").isNotNull())
+    return (typed.groupBy("payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
+        F.sum("payment_value").cast("double").alias("total_value"),
+        _ratio(F.sum("payment_value"), F.count("payment_value")).alias("avg_value"))
+        .orderBy("payment_type", "payment_installments"))
+
+
 # Further questions of the same warehouse, beyond the twenty.
 EXTRA_QUESTIONS = {
     "late_delivery_reviews": late_delivery_reviews,
+    "seller_performance": seller_performance,
 }
 
 DASHBOARD_MEASURES = {
