@@ -13,6 +13,8 @@ tables rather than a replanning of every layer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -435,6 +437,15 @@ def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.col("layer").isin("bronze", "silver", "gold"))
 
 
+def _write_all(spark: SparkSession, tables: dict[str, DataFrame], root: str, layer: str,
+               parallel: int = 4) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; rows per table, in order."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(write_table, df, root, layer, name)
+                   for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _reports_dir(spark: SparkSession, run_root: str) -> str:
     return f"{warehouse_root(spark)}/reports/{run_root.rstrip('/').rsplit('/', 1)[-1]}"
 
@@ -446,9 +457,9 @@ def business_questions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = _run_root(spark, raw_dir)
     gold = stored_layer(spark, root, "gold")
     reports = _reports_dir(spark, root)
-    counts = {}
-    for name, question in {**Q.QUESTIONS, **Q.DASHBOARD_MEASURES}.items():
-        counts[name] = write_table(question(gold), reports, "answers", name)
+    counts = _write_all(spark, {name: question(gold) for name, question in
+                                {**Q.QUESTIONS, **Q.DASHBOARD_MEASURES}.items()},
+                        reports, "answers")
     return spark.createDataFrame([(k, v) for k, v in counts.items()],
                                  "question string, rows bigint")
 
@@ -460,8 +471,8 @@ def dashboard_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     run_id = root.rsplit("/", 1)[-1]
     gold = stored_layer(spark, root, "gold")
     reports = _reports_dir(spark, root)
-    pages = {name: write_table(measure(gold), reports, "dashboard", name)
-             for name, measure in Q.DASHBOARD_MEASURES.items()}
+    pages = _write_all(spark, {name: measure(gold) for name, measure in
+                               Q.DASHBOARD_MEASURES.items()}, reports, "dashboard")
     return spark.createDataFrame([(run_id, k, v) for k, v in pages.items()],
                                  "run_id string, page string, rows bigint")
 

@@ -42,11 +42,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
 
-    Only when the session names none, as in a local test session, a private
-    folder is created and set."""
+    Only a local session (tests, one machine) that names none gets a private
+    folder; on a cluster a machine-local folder would be lost with its
+    executor, so the setting is required there."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder on the cluster")
         current = tempfile.mkdtemp(prefix="emporium-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)

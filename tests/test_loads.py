@@ -79,3 +79,14 @@ def test_a_csv_export_loads_like_its_parquet_copy(spark, small_dir, warehouse):
     gold_pq = stored_layer(spark, f"{warehouse}/runs/{run_pq}", "gold")
     for name, question in {**questions.QUESTIONS, **questions.DASHBOARD_MEASURES}.items():
         assert rows_of(question(gold_csv)) == rows_of(question(gold_pq)), name
+
+
+def test_report_stores_every_answer_with_the_rows_of_its_question(spark, small_dir):
+    from emporium.plans import jobs
+    from emporium.plans import questions
+
+    report = {r.question: r.rows for r in jobs.business_questions_report(spark, small_dir).collect()}
+    names = {**questions.QUESTIONS, **questions.DASHBOARD_MEASURES}
+    assert set(report) == set(names)
+    for name in names:
+        assert report[name] == getattr(jobs, name)(spark, small_dir).count(), name
