@@ -429,10 +429,11 @@ def warehouse_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The audit rows of the bronze, silver and gold tables of one full refresh, read
-    back from the stored audit table (which also records the run's quality reports)."""
+    """The audit rows of the bronze, silver and gold tables of the current load of
+    these raw files (run first if there is none), read back from the stored audit
+    table, which keeps every run's rows and also records the quality reports."""
     warehouse = warehouse_root(spark)
-    run_id, _ = full_refresh(spark, raw_dir, warehouse)
+    run_id = _run_root(spark, raw_dir).rstrip("/").rsplit("/", 1)[-1]
     return run_audit(spark, warehouse, run_id).filter(
         F.col("layer").isin("bronze", "silver", "gold"))
 
