@@ -13,6 +13,7 @@ tables rather than a replanning of every layer.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from emporium.plans.loads import (LoadAudit, current_run, full_refresh,
                                   load_silver as _load_silver, run_audit)
 from emporium.plans.quality import check_foreign_keys as _fk, check_primary_keys as _pk
 from emporium.plans.quality import key_violations, profile_tables as _profile
-from emporium.plans.warehouse import stored_layer
+from emporium.plans.warehouse import stored_layer, stored_table
 from emporium.sources.raw import EXPORT_NAMES, read_raw_table, read_raw_tables
 from emporium.sources.store import new_run_dir, read_table, warehouse_root, write_table
 
@@ -183,7 +184,7 @@ def silver_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 def _gold_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """A gold table as written by the current load, with every repair applied; its
     rejects are stored beside it in the load's quality folder."""
-    return read_table(spark, _run_root(spark, raw_dir), "gold", name)
+    return stored_table(spark, _run_root(spark, raw_dir), "gold", name)
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -236,7 +237,7 @@ def review_product_links(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def sales_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Items kept out of the sales fact by the current load, with their reasons."""
-    rejects = read_table(spark, _run_root(spark, raw_dir), "quality", "gold_rejects")
+    rejects = stored_table(spark, _run_root(spark, raw_dir), "gold", "gold_rejects", "quality")
     return (rejects.filter(F.col("table_name") == "fact_sales")
             .select("order_id", "order_item_id", "reasons"))
 
@@ -373,7 +374,7 @@ def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def payment_installments_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read from the silver payments of the current load."""
-    silver = read_table(spark, _run_root(spark, raw_dir), "silver", "order_payments")
+    silver = stored_table(spark, _run_root(spark, raw_dir), "silver", "order_payments")
     return Q.payment_installments_profile(silver)
 
 
@@ -448,7 +449,9 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], root: str, lay
 
 
 def _reports_dir(spark: SparkSession, run_root: str) -> str:
-    return f"{warehouse_root(spark)}/reports/{run_root.rstrip('/').rsplit('/', 1)[-1]}"
+    """A fresh folder for one report, under the id of the load it answers from."""
+    run_id = run_root.rstrip("/").rsplit("/", 1)[-1]
+    return f"{warehouse_root(spark)}/reports/{run_id}/{uuid.uuid4().hex[:12]}"
 
 
 def business_questions_report(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -491,12 +494,12 @@ def stream_bronze_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def stream_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Keep monthly revenue current from a stream of order item files, then return it."""
-    from emporium.streaming.order_items import run_monthly_revenue
+    from emporium.streaming.order_items import read_monthly_revenue, run_monthly_revenue
     root = new_run_dir(spark, "stream_monthly_revenue")
     sink = f"{root}/answers/monthly_revenue"
     run_monthly_revenue(spark, _export_glob(raw_dir, "order_items"),
                         _raw(spark, raw_dir, "orders"), sink, f"{root}/_checkpoint")
-    return spark.read.parquet(sink)
+    return read_monthly_revenue(spark, sink)
 
 
 def _export_glob(raw_dir: str, table: str) -> str:

@@ -1,7 +1,8 @@
 """Loading the warehouse: bronze, silver and gold as full refreshes, with an audit.
 
-Every table is written once per run, by overwrite, so a rerun or a restart can
-never load a table twice into one result. A full refresh writes its run to a
+Every table is written once, into a folder of its own run that did not exist
+before, so a rerun or a restart can never load a table twice into one result
+and never replaces what another run wrote. A full refresh writes its run to a
 fresh folder, resumes after the last layer it completed, and is published to
 readers only when all three layers have succeeded.
 """
@@ -24,9 +25,9 @@ from emporium.plans.bronze import bronze_tables
 from emporium.plans.gold import LOAD_ORDER, build_gold
 from emporium.plans.quality import check_foreign_keys, check_primary_keys
 from emporium.plans.silver import silver_tables
-from emporium.plans.warehouse import SILVER_TABLES, stored_layer
+from emporium.plans.warehouse import SILVER_TABLES, completion_marker, stored_layer
 from emporium.sources.raw import EXPORT_NAMES, read_raw_tables
-from emporium.sources.store import exists, read_table, table_path, write_table
+from emporium.sources.store import exists, read_table, write_table
 
 LAYERS = ["bronze", "silver", "gold"]
 AUDIT_SCHEMA = T.StructType([
@@ -111,10 +112,6 @@ def load_gold(spark: SparkSession, silver: dict[str, DataFrame], root: str,
     return counts
 
 
-def _marker(root: str, layer: str) -> str:
-    return table_path(root, "_completed", layer)
-
-
 def published_log(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/published"
 
@@ -168,9 +165,11 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str
                  ) -> tuple[str, DataFrame]:
     """Run raw to bronze to silver to gold as one full refresh.
 
-    The run lives in `<warehouse>/runs/<run_id>`. After each layer, its table counts
-    are stored as a completion marker; calling again with the same `run_id`
-    resumes after the last completed layer and rebuilds nothing before it. Only
+    The run lives in `<warehouse>/runs/<run_id>`; each call writes its layers into
+    a fresh attempt folder there, so a restart never replaces or deletes what an
+    earlier attempt wrote. After each layer, its table counts and folder are
+    stored as a completion marker; calling again with the same `run_id` resumes
+    after the last completed layer and rebuilds nothing before it. Only
     when all layers succeed is the run appended to `<warehouse>/published`, so
     readers (see `published_root`) see the previous or the new complete run,
     never a mix. Every table written appends an audit row. `fail_at`, as
@@ -182,30 +181,32 @@ def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str
     """
     run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     root = f"{warehouse.rstrip('/')}/runs/{run_id}"
+    attempt = f"{root}/attempts/{uuid.uuid4().hex[:12]}"
     audit = LoadAudit(run_id)
     try:
         for layer in LAYERS:
-            if exists(spark, _marker(root, layer)):
+            if exists(spark, completion_marker(root, layer)):
                 continue
             broken = fail_at.split(".", 1)[1] if fail_at and fail_at.startswith(layer + ".") else None
             if layer == "bronze":
                 raw = read_raw_tables(spark, raw_dir, fmt=raw_format)
-                counts = load_bronze(spark, _failing(raw, broken), root, audit)
+                counts = load_bronze(spark, _failing(raw, broken), attempt, audit)
             elif layer == "silver":
                 counts = load_silver(spark, _failing(stored_layer(spark, root, "bronze"), broken),
-                                     root, audit, strict)
+                                     attempt, audit, strict)
             else:
                 counts = load_gold(spark, _failing(stored_layer(spark, root, "silver"), broken),
-                                   root, audit, strict)
-            _counts(spark, layer, counts).coalesce(1).write.mode("overwrite").parquet(
-                _marker(root, layer))
+                                   attempt, audit, strict)
+            (_counts(spark, layer, counts).withColumn("location", F.lit(attempt)).coalesce(1)
+             .write.mode("errorifexists").parquet(completion_marker(root, layer)))
     finally:
         audit.append_to(spark, audit_log(warehouse))
     published = spark.createDataFrame(
         [(run_id, root, datetime.now(timezone.utc).replace(tzinfo=None), raw_dir,
           fingerprint or source_fingerprint(spark, raw_dir))], PUBLISHED_SCHEMA)
     published.coalesce(1).write.mode("append").parquet(published_log(warehouse))
-    markers = [spark.read.parquet(_marker(root, layer)) for layer in LAYERS]
+    markers = [spark.read.parquet(completion_marker(root, layer)).select("layer", "table_name", "rows")
+               for layer in LAYERS]
     return run_id, markers[0].unionByName(markers[1]).unionByName(markers[2])
 
 

@@ -10,7 +10,7 @@ from emporium.plans.bronze import bronze_tables
 from emporium.plans.gold import GOLD_TABLES, GoldModel, build_gold
 from emporium.plans.silver import silver_tables
 from emporium.sources.raw import RAW_COLUMNS, read_raw_tables
-from emporium.sources.store import read_table
+from emporium.sources.store import exists, read_table, table_path
 
 BRONZE_TABLES = list(RAW_COLUMNS) + ["order_reviews_raw"]
 SILVER_TABLES = ["products", "orders", "order_items", "product_category_name_translation",
@@ -33,7 +33,31 @@ def layers_from_raw(spark: SparkSession, raw_dir: str) -> Layers:
     return Layers(raw, bronze, silver, build_gold(silver))
 
 
+def completion_marker(root: str, layer: str) -> str:
+    """Where a run records that a layer is complete, with its tables' counts and folder."""
+    return table_path(root, "_completed", layer)
+
+
+def layer_location(spark: SparkSession, root: str, layer: str) -> str:
+    """The folder holding a layer's tables: the one its completion marker names, or
+    `root` itself for a run written without markers."""
+    marker = completion_marker(root, layer)
+    if exists(spark, marker):
+        rows = spark.read.parquet(marker).select("location").distinct().collect()
+        if rows:
+            return rows[0]["location"]
+    return root
+
+
 def stored_layer(spark: SparkSession, root: str, layer: str) -> dict[str, DataFrame]:
     """The tables of one stored layer of a warehouse run."""
     names = {"bronze": BRONZE_TABLES, "silver": SILVER_TABLES, "gold": GOLD_TABLES}[layer]
-    return {n: read_table(spark, root, layer, n) for n in names}
+    location = layer_location(spark, root, layer)
+    return {n: read_table(spark, location, layer, n) for n in names}
+
+
+def stored_table(spark: SparkSession, root: str, layer: str, name: str,
+                 folder: str | None = None) -> DataFrame:
+    """One stored table of a run's layer; `folder="quality"` reads a report written
+    with that layer (key reports, rejects)."""
+    return read_table(spark, layer_location(spark, root, layer), folder or layer, name)

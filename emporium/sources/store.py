@@ -1,7 +1,7 @@
 """Where warehouse tables live and how they are written.
 
 A warehouse root holds one folder per layer and one Parquet table per name:
-`<root>/<layer>/<table>`. Every write is a full refresh of that table.
+`<root>/<layer>/<table>`. A full refresh writes a new run; no table is rewritten in place.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ def table_path(root: str, layer: str, name: str) -> str:
 
 
 def write_table(df: DataFrame, root: str, layer: str, name: str) -> int:
-    """Overwrite one table and return the rows written.
+    """Write one table to a path that must not exist yet, and return its rows.
 
-    The count is read back from the committed files, whose Parquet footers hold
-    the row counts, so no data is scanned again."""
+    Every job writes into a folder of its own run, so nothing is ever replaced or
+    deleted; a second write to the same path fails instead. The count is read
+    back from the committed files, whose Parquet footers hold the row counts."""
     path = table_path(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return int(df.sparkSession.read.parquet(path).count())
 
 

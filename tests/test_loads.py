@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.plans.loads import full_refresh, published_root, run_audit
-from emporium.sources.store import read_table
+from emporium.plans.warehouse import stored_layer
 
 
 @pytest.fixture()
@@ -29,8 +29,8 @@ def test_two_runs_give_the_same_tables_and_keys(spark, small_dir, warehouse):
     layers = {r.layer for r in counts1.collect()}
     assert layers == {"bronze", "silver", "gold"}
     for name in ["dim_customer", "fact_sales", "dim_geolocation"]:
-        a = read_table(spark, f"{warehouse}/runs/{run1}", "gold", name)
-        b = read_table(spark, f"{warehouse}/runs/{run2}", "gold", name)
+        a = stored_layer(spark, f"{warehouse}/runs/{run1}", "gold")[name]
+        b = stored_layer(spark, f"{warehouse}/runs/{run2}", "gold")[name]
         assert rows_of(a) == rows_of(b)
     assert published_root(spark, warehouse).endswith(run2)
     audit = run_audit(spark, warehouse, run1)
@@ -56,14 +56,14 @@ def test_a_failed_run_is_audited_not_published_and_resumes(spark, small_dir, war
 
     _, clean = full_refresh(spark, small_dir, tempfile.mkdtemp(prefix="emporium-wh-"))
     assert rows_of(counts) == rows_of(clean)
-    assert os.path.isdir(f"{warehouse}/runs/r1/gold/fact_sales")
+    assert stored_layer(spark, f"{warehouse}/runs/r1", "gold")["fact_sales"].count() > 0
+    assert len(os.listdir(f"{warehouse}/runs/r1/attempts")) == 2
 
 
 def test_a_csv_export_loads_like_its_parquet_copy(spark, small_dir, warehouse):
     """Write the raw tables as CSV files (quoted, with line breaks kept), load the
     warehouse from them and from the Parquet copies, and compare every question."""
     from emporium.plans import questions
-    from emporium.plans.warehouse import stored_layer
     from emporium.sources.raw import EXPORT_NAMES, read_raw_tables
 
     csv_dir = tempfile.mkdtemp(prefix="emporium-csv-export-")

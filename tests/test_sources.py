@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from emporium.operators.audit import with_audit_columns
 from emporium.plans.bronze import bronze_order_reviews
 from emporium.sources.raw import read_raw_csv
@@ -28,11 +30,12 @@ def test_review_csv_keeps_commas_quotes_and_line_breaks(spark):
     assert rows[1].review_score == 4
 
 
-def test_write_table_counts_rows_and_overwrites(spark):
+def test_write_table_counts_rows_and_never_replaces(spark):
     root = tempfile.mkdtemp(prefix="emporium-store-")
     assert write_table(spark.range(12), root, "bronze", "t") == 12
-    assert write_table(spark.range(3), root, "bronze", "t") == 3
-    assert read_table(spark, root, "bronze", "t").count() == 3
+    with pytest.raises(Exception):
+        write_table(spark.range(3), root, "bronze", "t")
+    assert read_table(spark, root, "bronze", "t").count() == 12
     assert exists(spark, f"{root}/bronze/t") and not exists(spark, f"{root}/bronze/none")
 
 
