@@ -38,13 +38,21 @@ def completion_marker(root: str, layer: str) -> str:
     return table_path(root, "_completed", layer)
 
 
+# Completion markers are written once and never changed, so where a completed
+# layer lives can be remembered for the life of the process.
+_LOCATIONS: dict[tuple[str, str], str] = {}
+
+
 def layer_location(spark: SparkSession, root: str, layer: str) -> str:
     """The folder holding a layer's tables: the one its completion marker names, or
     `root` itself for a run written without markers."""
+    if (root, layer) in _LOCATIONS:
+        return _LOCATIONS[(root, layer)]
     marker = completion_marker(root, layer)
     if exists(spark, marker):
         rows = spark.read.parquet(marker).select("location").distinct().collect()
         if rows:
+            _LOCATIONS[(root, layer)] = rows[0]["location"]
             return rows[0]["location"]
     return root
 
