@@ -67,21 +67,25 @@ def test_market_basket_counts_product_pairs_by_category(spark):
     assert out == [("toys", "art", 2)]
 
 
+def _basket(k: int) -> list[str]:
+    """Products of order k; order 0 is a hot order holding most of all items."""
+    size = 120 if k == 0 else 1 + k % 6
+    return [f"p{(k * 3 + n * 5) % 13}" for n in range(size)]
+
+
 def test_market_basket_matches_listing_every_pair(spark):
-    items, products = [], [product(f"p{j}", f"c{j % 3}") for j in range(7)]
+    items, products = [], [product(f"p{j}", f"c{j % 3}") for j in range(13)]
     for k in range(30):
-        for n in range(1 + k % 6):
-            items.append(item(f"o{k}", n + 1, f"p{(k * 3 + n * 5) % 7}"))
+        items += [item(f"o{k}", n + 1, p) for n, p in enumerate(_basket(k))]
     orders = [order(f"o{k}") for k in range(30)]
     gold = gold_of(spark, orders=orders, order_items=items, products=products)
     got = {(r.product_a, r.product_b): r.times_bought_together for r in
            Q.market_basket(gold).collect()}
-    cat = {f"p{j}": f"c{j % 3}" for j in range(7)}
+    cat = {f"p{j}": f"c{j % 3}" for j in range(13)}
     expected: dict = {}
     for k in range(30):
         counts: dict = {}
-        for n in range(1 + k % 6):
-            p = f"p{(k * 3 + n * 5) % 7}"
+        for p in _basket(k):
             counts[p] = counts.get(p, 0) + 1
         for a in counts:
             for b in counts:
