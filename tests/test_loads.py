@@ -90,3 +90,22 @@ def test_report_stores_every_answer_with_the_rows_of_its_question(spark, small_d
     assert set(report) == set(names)
     for name in names:
         assert report[name] == getattr(jobs, name)(spark, small_dir).count(), name
+
+
+def test_strict_mode_fails_the_load_on_a_repeated_key(spark, warehouse):
+    """A made-up export whose order o1 arrives twice with different statuses."""
+    from helpers import item, order, product, raw_tables
+
+    from emporium.plans.quality import IntegrityError
+    from emporium.sources.raw import EXPORT_NAMES
+
+    raw_dir = tempfile.mkdtemp(prefix="emporium-raw-")
+    tables = raw_tables(spark, orders=[order("o1"), order('"o1"', status="shipped")],
+                        order_items=[item("o1", 1, "p1")], products=[product("p1")])
+    for name, df in tables.items():
+        df.write.parquet(f"{raw_dir}/{EXPORT_NAMES[name]}.parquet")
+    with pytest.raises(IntegrityError):
+        full_refresh(spark, raw_dir, warehouse, run_id="strict", strict=True)
+    assert published_root(spark, warehouse) is None
+    _, counts = full_refresh(spark, raw_dir, warehouse, run_id="lenient")
+    assert {(r.layer, r.table_name): r.rows for r in counts.collect()}[("silver", "orders")] == 2
