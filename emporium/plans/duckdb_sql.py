@@ -562,6 +562,17 @@ SELECT so.seller_id, CAST(sum(items) AS BIGINT) AS items_sold,
 FROM so LEFT JOIN r ON so.order_id = r.order_id
 GROUP BY 1 ORDER BY revenue DESC, 1"""
 
+REPEAT_PURCHASE_INTERVAL = f"""
+WITH o AS (SELECT o.order_id, o.order_purchase_timestamp AS ts, a.person, a.state
+           FROM ({SILVER_ORDERS}) o JOIN ({ACCOUNTS}) a ON o.customer_id = a.customer_id
+           WHERE o.order_purchase_timestamp IS NOT NULL AND a.city IS NOT NULL
+             AND a.state IS NOT NULL),
+l AS (SELECT state, ts, lag(ts) OVER (PARTITION BY person ORDER BY ts, order_id) AS prev FROM o)
+SELECT state AS geolocation_state, count(*) AS repeat_intervals,
+       CAST(sum(datediff('day', CAST(prev AS DATE), CAST(ts AS DATE))) AS DOUBLE) / count(*) AS avg_days,
+       CAST(median(datediff('day', CAST(prev AS DATE), CAST(ts AS DATE))) AS DOUBLE) AS median_days
+FROM l WHERE prev IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
 PAYMENT_INSTALLMENTS_PROFILE = f"""
 SELECT payment_type, payment_installments, count(*) AS payments, count(DISTINCT order_id) AS orders,
        CAST(sum(payment_value) AS DOUBLE) AS total_value,
@@ -632,6 +643,7 @@ STATEMENTS: dict[str, str] = {
     "stream_monthly_revenue": STREAM_MONTHLY_REVENUE,
     "late_delivery_reviews": LATE_DELIVERY_REVIEWS,
     "seller_performance": SELLER_PERFORMANCE,
+    "repeat_purchase_interval": REPEAT_PURCHASE_INTERVAL,
     "payment_installments_profile": PAYMENT_INSTALLMENTS_PROFILE,
     "load_bronze": LOAD_BRONZE,
     "load_silver": LOAD_SILVER,

@@ -372,6 +372,10 @@ def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.seller_performance(_gold(spark, raw_dir))
 
 
+def repeat_purchase_interval(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return Q.repeat_purchase_interval(_gold(spark, raw_dir))
+
+
 def payment_installments_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Read from the silver payments of the current load."""
     silver = stored_table(spark, _run_root(spark, raw_dir), "silver", "order_payments")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.dates import date_key
 from emporium.functions.parse import int_div
-from emporium.operators.ranking import running_totals, top_rows, value_ranks
+from emporium.operators.ranking import previous_in_group, running_totals, top_rows, value_ranks
 from emporium.plans.gold import review_product_links
 
 
@@ -510,10 +510,37 @@ def payment_installments_profile(silver_payments: DataFrame) -> DataFrame:
         .orderBy("payment_type", "payment_installments"))
 
 
+def repeat_purchase_interval(gold: dict[str, DataFrame]) -> DataFrame:
+    """Days between a person's consecutive purchases, per state of the later
+    order's account: how many such intervals, their mean and exact median.
+
+    Orders are the order headers whose account has a city and state; a person's
+    orders are taken in (purchase time, order id) order. The previous order of a
+    person comes from the distributed `previous_in_group`, so one person with a
+    huge share of all orders is still spread over many tasks."""
+    header = gold["fact_order_header"].select("order_id", "customer_key", "order_purchase_timestamp")
+    cust = gold["dim_customer"].select("customer_key", "customer_unique_id", "geolocation_key")
+    geo = gold["dim_geolocation"].select("geolocation_key", "geolocation_state")
+    placed = (header.join(cust, "customer_key").join(geo, "geolocation_key")
+              .select("customer_unique_id", "geolocation_state", "order_purchase_timestamp",
+                      F.struct("order_purchase_timestamp", "order_id").alias("_seq")))
+    linked = previous_in_group(placed, "customer_unique_id", "_seq", "order_purchase_timestamp")
+    days = F.datediff(F.to_date("order_purchase_timestamp"),
+                      F.to_date("previous_order_purchase_timestamp"))
+    intervals = linked.filter(F.col("previous_order_purchase_timestamp").isNotNull()).select(
+        "geolocation_state", days.alias("_days"))
+    return (intervals.groupBy("geolocation_state").agg(
+        F.count(F.lit(1)).alias("repeat_intervals"),
+        _ratio(F.sum("_days"), F.count(F.lit(1))).alias("avg_days"),
+        F.median("_days").cast("double").alias("median_days"))
+        .orderBy("geolocation_state"))
+
+
 # Further questions of the same warehouse, beyond the twenty.
 EXTRA_QUESTIONS = {
     "late_delivery_reviews": late_delivery_reviews,
     "seller_performance": seller_performance,
+    "repeat_purchase_interval": repeat_purchase_interval,
 }
 
 DASHBOARD_MEASURES = {

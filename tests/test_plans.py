@@ -61,7 +61,9 @@ def test_question_plan_is_jvm_only_and_distributed(gold, name):
     assert not any(node in text for node in PYTHON_NODES), name
     assert "CartesianProduct" not in text, name
     for window in unpartitioned_windows(text):
-        bounded = "_slice_total" in window or name == "revenue_growth_mom"
+        # windows over range slices see one row per slice; months are a few dozen
+        over_slices = re.search(r"windowspecdefinition\(_slice#\d+ ASC", window) is not None
+        bounded = over_slices or name == "revenue_growth_mom"
         assert bounded, f"{name}: single-partition window {window[:200]}"
 
 
