@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emporium.session import ensure_checkpoint_dir
 
-# A lookup of at most this many short rows is broadcast; a larger one is shuffled.
+# A lookup of at most this many short rows or values is broadcast; a larger one is shuffled.
 BROADCAST_ROWS = 500_000
 
 
@@ -24,13 +24,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def lookup_join(df: DataFrame, small: DataFrame, on: list[str], how: str) -> DataFrame:
+def lookup_join(df: DataFrame, small: DataFrame, on: list[str], how: str,
+                values: Column | None = None) -> DataFrame:
     """Join wide rows to a stored table of short rows with one row per key.
 
-    The short side is counted: up to BROADCAST_ROWS it is broadcast and the wide rows
-    stay where they are; beyond that both sides are shuffled and the short side is hashed,
-    so that the wide rows are never sorted."""
-    few = small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    The short side is counted, as rows or as the `values` that each row holds: up to
+    BROADCAST_ROWS it is broadcast and the wide rows stay where they are; beyond that both
+    sides are shuffled and the short side is hashed, so that the wide rows are never sorted."""
+    size = small.agg(F.sum(F.lit(1) if values is None else 1 + values)).first()[0] or 0
+    few = size <= BROADCAST_ROWS
     return df.join(small.hint("broadcast" if few else "shuffle_hash"), on, how)
 
 

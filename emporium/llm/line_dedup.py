@@ -81,7 +81,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  .select(F.xxhash64(F.col("id").cast("string"), "doc").alias("__cut_key"),
                          F.col("lines").alias("__cut_lines")))
     marked = docs.withColumn("__cut_key", F.xxhash64(F.col(doc_id).cast("string"), F.xxhash64(text)))
-    joined = lookup_join(marked, cut, ["__cut_key"], "left")
+    joined = lookup_join(marked, cut, ["__cut_key"], "left", F.size("__cut_lines"))
     left = let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__cut_lines"),
         lambda i: lines[i]), "\n"))

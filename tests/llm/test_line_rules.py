@@ -34,7 +34,7 @@ def test_documents_made_up_of_the_hosts_frequent_lines_are_rejected(spark):
     menu = "home news contact imprint privacy jobs press shop help login"
     own = [" ".join(f"{chr(97 + k // 26)}{chr(97 + k % 26)}{chr(97 + j)}" for j in range(26)) for k in range(60)]
     rows = [(k, f"{own[k]}\n{menu} {k}" if k < 30 else own[k], "a") for k in range(60)]
-    rows += [(100, f"{menu} 7\n{menu} 8", "a"), (101, f"{menu} 7\n{menu} 8", "b")]
+    rows += [(100, f"{menu} 7", "a"), (101, f"{menu} 7", "b")]
     rows += [(200 + k, own[0] + " copied", "a") for k in range(40)]  # copies of one text are one document
     kept = {r["doc_id"]: r["kept"] for r in apply_rules(spark.createDataFrame(
         rows, "doc_id long, text string, source string")).collect()}
