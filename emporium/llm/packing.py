@@ -5,7 +5,7 @@ shards by hash, and each shard packs its own: longest first, each into the open
 fills best. Open sequences are ordered by the room they have left and carry bitmaps of the sources
 and duplicate clusters inside. Where the tightest sequence conflicts, the search goes on to its
 successor until one is compatible, so no sequence holds two members of a duplicate cluster, nor two
-documents of one source unless `mix_sources` is off.
+documents of one source where a source is given.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CAPACITY = 16_384          # characters, some 4,000 tokens
+# Characters, some 2,000 tokens. Every document of a source needs a sequence of its own, so where a third
+# of all documents share a source, longer sequences stay half empty.
+CAPACITY = 8_192
 SHARD_CHARS = 8_000_000    # text packed by one call, on average
 
 PACKS = "pack_id string, doc_ids array<long>, starts array<int>, lengths array<int>, " \
