@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.common import use_small_batches
+
 OPEN, BODY, CLOSE = "<|turn|>", "<|text|>", "<|end|>"
 FORMATTED = "conv_id long, formatted string, token_ids array<int>, token_starts array<int>, " \
             "token_ends array<int>, loss_mask array<boolean>"
@@ -90,6 +92,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, conv_id:
     to the executors with the task. Turns are ordered by `turn`, then role and text where turns are
     equal or null; repeated rows are turns of their own. A null role or text is empty. Rows with a null
     `conv_id` form one conversation. Other columns are ignored."""
+    use_small_batches(conversations.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = conversations.sparkSession.sparkContext.broadcast(f.read())
 

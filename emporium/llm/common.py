@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.session import ensure_checkpoint_dir
@@ -14,6 +14,19 @@ from emporium.session import ensure_checkpoint_dir
 BROADCAST_ROWS = 500_000
 
 
+# Rows handed to Python at once. Spark's default of 10,000 documents can be hundreds of megabytes.
+BATCH_ROWS = 500
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session hand texts to Python in batches of BATCH_ROWS, unless it sets its own size.
+
+    Spark reads the setting when a query runs, so it stays in force after this call."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """`df` written once as Parquet under the session's shared checkpoint folder, and read back.
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.common import use_small_batches
+
 WINDOW = 10
 BLOCK_CHARS = 16_000_000  # text of test items that is broadcast at once
 
@@ -86,6 +88,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     Null texts have no words on either side; an empty benchmark finds nothing. Rows and other columns
     stay as they are. An item's id may be null or repeated; null ids are not reported, but hit."""
     spark = docs.sparkSession
+    use_small_batches(spark)
     items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
                              F.col(item_text).alias("text")).filter("length(text) > 0")
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.common import use_small_batches
+
 # Elements whose content is never text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object"}
 # Elements that are never part of an article.
@@ -210,4 +212,5 @@ def article_text(page: Column) -> Column:
 
 def extract_articles(pages: DataFrame, html_column: str = "html", text: str = "text") -> DataFrame:
     """`pages` with the article's text in column `text`; rows and other columns stay as they are."""
+    use_small_batches(pages.sparkSession)
     return pages.withColumn(text, article_text(F.col(html_column)))

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.common import use_small_batches
+
 MAX_LABELLED = 4000   # labelled documents that the classifier is fitted on, at most
 DIMENSIONS = 32
 NEIGHBOURS = 15
@@ -91,6 +93,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     Rows without an id, a label or a text are left out. Only term counts of the picked documents
     reach the driver. Without any labelled document all texts with words get the score 1."""
+    use_small_batches(docs.sparkSession)
     picked = (labels.filter(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
                     .select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
                     .orderBy(F.xxhash64("id"), "id", "label").limit(max_labelled))
@@ -111,6 +114,7 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
 def quality_score(model: Neighbourhood, text: Column, spark) -> Column:
     """The model's score of a text column, from 0 to 1 (label 1 likelier)."""
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

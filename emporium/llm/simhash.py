@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.common import lookup_join, stored
+from emporium.llm.common import lookup_join, stored, use_small_batches
 from emporium.llm.components import connected_components
 
 MAX_BITS = 3            # the covering below is built for this distance
@@ -104,7 +104,7 @@ def near_links(members: np.ndarray, homes: np.ndarray, max_bits: int) -> list[tu
     through each other; at most one a member and one a home."""
     links: list[tuple[int, int]] = []
     root = np.arange(len(homes))
-    step = max(1, 4_000_000 // len(homes))
+    step = max(1, 1_000_000 // len(homes))
     for k in range(0, len(members), step):
         part = members[k:k + step]
         near = np.bitwise_count(part[:, None] ^ homes[None, :]) <= max_bits
@@ -194,6 +194,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         for batch in texts:
             yield pd.Series([fingerprint(t, shingle_words) for t in batch], dtype="int64")
 
+    use_small_batches(docs.sparkSession)
     marked = stored(docs.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text)).alias("fp")))
     smallest = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")))
     groups = connected_components(fingerprint_links(smallest.select("fp"), max_bits))
