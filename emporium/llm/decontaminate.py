@@ -119,7 +119,7 @@ def _scan(shared):
                 rows.append((n, sorted(items - {""}), *([{"first": a, "last": b} for a, b in x]
                                                         for x in (spans, places))))
             yield pd.DataFrame(rows, columns=["n_words", "items", "words", "chars"])
-    return scan
+    return scan.asNondeterministic()  # so that a filter on the result doesn't scan again
 
 
 def leak_report(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,20 +136,11 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> D
     """`docs` with every hit span cut out of `text`; a document of which no word is left is dropped.
 
     Documents without a hit keep their text to the letter, null and empty ones included."""
-    @F.pandas_udf("string")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, spans in batches:
-            yield pd.Series([_without(t, s) for t, s in zip(texts, spans)], dtype=object)
-
     hits = find_leaks(docs, benchmark, text, result="__leaks")
-    hits = hits.withColumn(text, F.when(F.size("__leaks.chars") > 0, cut(F.col(text), F.col("__leaks.chars")))
-                           .otherwise(F.col(text)))
-    gone = (F.size("__leaks.chars") > 0) & ~F.col(text).rlike(WORD.pattern)
-    return hits.filter(~F.coalesce(gone, F.lit(False))).select(*docs.columns)
-
-
-def _without(text: str | None, spans) -> str | None:
-    if text is None or spans is None or not len(spans):
-        return text
-    edges = [0, *(x for s in spans for x in (s["first"], s["last"] + 1)), len(text)]
-    return "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+    whole, spans = F.col(text), F.col("__leaks.chars")
+    first = lambda i: F.coalesce(F.get(spans, i - 1)["last"] + 1, F.lit(0))
+    end = lambda i: F.coalesce(F.get(spans, i)["first"], F.length(whole))
+    left = F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), lambda i: whole.substr(
+        first(i) + 1, end(i) - first(i))), "")
+    hits = hits.withColumn(text, F.when(F.size(spans) > 0, left).otherwise(whole))
+    return hits.filter((F.size(spans) == 0) | F.col(text).rlike(WORD.pattern)).select(*docs.columns)
