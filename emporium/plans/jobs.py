@@ -23,7 +23,7 @@ from emporium.plans import bronze as B
 from emporium.plans import questions as Q
 from emporium.plans import silver as S
 from emporium.plans.gold import review_product_links as _review_links
-from emporium.plans.loads import (LoadAudit, current_run, full_refresh,
+from emporium.plans.loads import (LoadAudit, current_run, full_refresh, latest_run,
                                   load_bronze as _load_bronze, load_gold as _load_gold,
                                   load_silver as _load_silver, run_audit)
 from emporium.plans.quality import check_foreign_keys as _fk, check_primary_keys as _pk
@@ -434,11 +434,20 @@ def warehouse_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The audit rows of the bronze, silver and gold tables of the current load of
-    these raw files (run first if there is none), read back from the stored audit
-    table, which keeps every run's rows and also records the quality reports."""
+    """The audit rows of the bronze, silver and gold tables of the latest load of
+    these raw files, finished or not (run first if there is none), read back from the stored
+    audit table, which keeps every run's rows and also records the quality reports.
+
+    A first load that fails is reported as well: its last row holds the error."""
     warehouse = warehouse_root(spark)
-    run_id = _run_root(spark, raw_dir).rstrip("/").rsplit("/", 1)[-1]
+    run_id = latest_run(spark, raw_dir, warehouse)
+    if run_id is None:
+        try:
+            run_id, _ = full_refresh(spark, raw_dir, warehouse)
+        except Exception:
+            run_id = latest_run(spark, raw_dir, warehouse)
+            if run_id is None or run_audit(spark, warehouse, run_id).filter("status = 'failed'").isEmpty():
+                raise
     return run_audit(spark, warehouse, run_id).filter(
         F.col("layer").isin("bronze", "silver", "gold"))
 

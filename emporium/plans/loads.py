@@ -9,13 +9,10 @@ readers only when all three layers have succeeded.
 
 from __future__ import annotations
 
-import hashlib
-import pathlib
 import time
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +22,7 @@ from emporium.plans.bronze import bronze_tables
 from emporium.plans.gold import LOAD_ORDER, build_gold
 from emporium.plans.quality import check_foreign_keys, check_primary_keys
 from emporium.plans.silver import silver_tables
-from emporium.plans.warehouse import SILVER_TABLES, completion_marker, stored_layer
+from emporium.plans.warehouse import SILVER_TABLES, completed_tables, mark_complete, stored_layer
 from emporium.sources.raw import EXPORT_NAMES, read_raw_tables
 from emporium.sources.store import exists, read_table, write_table
 
@@ -36,6 +33,9 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("seconds", T.DoubleType()), T.StructField("status", T.StringType()),
     T.StructField("error", T.StringType()), T.StructField("recorded_at", T.TimestampNTZType()),
 ])
+# Raise this when the rules of a layer change: loads made by earlier rules are then not current any more.
+RULES_VERSION = 2
+STARTED_SCHEMA = "run_id string, started_at timestamp_ntz, fingerprint string"
 COUNTS_SCHEMA = "layer string, table_name string, rows bigint"
 PUBLISHED_SCHEMA = ("run_id string, root string, published_at timestamp_ntz, raw_dir string, "
                     "fingerprint string")
@@ -53,7 +53,7 @@ class LoadAudit:
         try:
             rows = write_table(df, root, layer, name)
         except Exception as exc:
-            self._add(layer, name, None, time.monotonic() - start, "failed", str(exc)[:2000])
+            self._add(layer, name, None, time.monotonic() - start, "failed", str(exc))
             raise
         self._add(layer, name, rows, time.monotonic() - start, "ok", None)
         return rows
@@ -71,10 +71,6 @@ class LoadAudit:
             self.to_df(spark).coalesce(1).write.mode("append").parquet(path)
 
 
-def _counts(spark: SparkSession, layer: str, counts: dict[str, int]) -> DataFrame:
-    return spark.createDataFrame([(layer, k, int(v)) for k, v in counts.items()], COUNTS_SCHEMA)
-
-
 def load_bronze(spark: SparkSession, raw: dict[str, DataFrame], root: str,
                 audit: LoadAudit) -> dict[str, int]:
     """Write the nine typed bronze tables and the unchanged raw reviews."""
@@ -120,18 +116,13 @@ def audit_log(warehouse: str) -> str:
     return f"{warehouse.rstrip('/')}/audit"
 
 
-@lru_cache(maxsize=1)
-def code_version() -> str:
-    """A digest of this library's source, so a load made by other code is never reused."""
-    digest = hashlib.sha256()
-    for path in sorted(pathlib.Path(__file__).resolve().parents[1].rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:16]
+def started_log(warehouse: str) -> str:
+    return f"{warehouse.rstrip('/')}/started"
 
 
 def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
     """A digest of the raw export files (paths, sizes and modification times) and of
-    the code version. File metadata is listed by Spark without reading contents,
+    the rules' version. File metadata is listed by Spark without reading contents,
     and combined into one value by an aggregate, however many files there are."""
     names = "|".join(EXPORT_NAMES.values())
     # matches '<name>.parquet' and '<name>.csv', whether a file or a folder of parts
@@ -141,7 +132,7 @@ def source_fingerprint(spark: SparkSession, raw_dir: str) -> str:
     row = files.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.xxhash64("path", "modificationTime", "length") % (1 << 40)).alias("h")
                     ).first()
-    return f"{code_version()}-{row['n']}-{row['h']}"
+    return f"{RULES_VERSION}-{row['n']}-{row['h']}"
 
 
 # Published runs never change, so a run found for a fingerprint stays valid for
@@ -164,72 +155,74 @@ def current_run(spark: SparkSession, raw_dir: str, warehouse: str) -> str:
         if match:
             _CURRENT[(warehouse, fingerprint)] = match[0]["root"]
             return match[0]["root"]
-    run_id, _ = full_refresh(spark, raw_dir, warehouse, fingerprint=fingerprint)
-    _CURRENT[(warehouse, fingerprint)] = f"{warehouse.rstrip('/')}/runs/{run_id}"
-    return _CURRENT[(warehouse, fingerprint)]
+    run_id, _ = full_refresh(spark, raw_dir, warehouse)
+    return f"{warehouse.rstrip('/')}/runs/{run_id}"
+
+
+def unfinished_run(spark: SparkSession, warehouse: str, fingerprint: str) -> str | None:
+    """The latest run over these raw files that was started and never published."""
+    if not exists(spark, started_log(warehouse)):
+        return None
+    runs = spark.read.schema(STARTED_SCHEMA).parquet(started_log(warehouse)).filter(
+        F.col("fingerprint") == fingerprint)
+    if exists(spark, published_log(warehouse)):
+        done = spark.read.schema(PUBLISHED_SCHEMA).parquet(published_log(warehouse))
+        runs = runs.join(done, "run_id", "left_anti")
+    latest = runs.orderBy(F.desc("started_at"), F.desc("run_id")).first()
+    return latest["run_id"] if latest else None
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, warehouse: str, run_id: str | None = None,
-                 strict: bool = False, fail_at: str | None = None,
-                 fingerprint: str | None = None, raw_format: str = "parquet"
-                 ) -> tuple[str, DataFrame]:
+                 strict: bool = False, raw_format: str = "parquet") -> tuple[str, DataFrame]:
     """Run raw to bronze to silver to gold as one full refresh.
 
     The run lives in `<warehouse>/runs/<run_id>`; each call writes its layers into
     a fresh attempt folder there, so a restart never replaces or deletes what an
     earlier attempt wrote. After each layer, its table counts and folder are
-    stored as a completion marker; calling again with the same `run_id` resumes
-    after the last completed layer and rebuilds nothing before it. Only
-    when all layers succeed is the run appended to `<warehouse>/published`, so
+    stored as a completion marker. Without a `run_id`, the latest unfinished run over
+    the same raw files is resumed after its last completed layer, or a new run starts.
+
+    The raw files are fingerprinted before they are read. Layers built from other
+    files are built again, and files that change while bronze is read fail the load.
+    Only when all layers succeed is the run appended to `<warehouse>/published`, so
     readers (see `published_root`) see the previous or the new complete run,
-    never a mix. Every table written appends an audit row. `fail_at`, as
-    "layer.table", makes that layer's input table fail when read, to exercise restarts.
+    never a mix. Every table written appends an audit row.
 
     `raw_format` is "parquet" (copies of the export) or "csv" (the export files).
 
     Returns the run id and one row per written table: layer, table_name, rows.
     """
-    run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    fingerprint = source_fingerprint(spark, raw_dir)
+    started = datetime.now(timezone.utc).replace(tzinfo=None)
+    run_id = (run_id or unfinished_run(spark, warehouse, fingerprint)
+              or started.strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8])
     root = f"{warehouse.rstrip('/')}/runs/{run_id}"
     attempt = f"{root}/attempts/{uuid.uuid4().hex[:12]}"
+    (spark.createDataFrame([(run_id, started, fingerprint)], STARTED_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(started_log(warehouse)))
     audit = LoadAudit(run_id)
     try:
         for layer in LAYERS:
-            if exists(spark, completion_marker(root, layer)):
+            if completed_tables(spark, root, layer, fingerprint):
                 continue
-            broken = fail_at.split(".", 1)[1] if fail_at and fail_at.startswith(layer + ".") else None
             if layer == "bronze":
-                raw = read_raw_tables(spark, raw_dir, fmt=raw_format)
-                counts = load_bronze(spark, _failing(raw, broken), attempt, audit)
+                counts = load_bronze(spark, read_raw_tables(spark, raw_dir, fmt=raw_format), attempt, audit)
+                if source_fingerprint(spark, raw_dir) != fingerprint:
+                    raise RuntimeError(f"files in {raw_dir} changed while they were loaded; load them again")
             elif layer == "silver":
-                counts = load_silver(spark, _failing(stored_layer(spark, root, "bronze"), broken),
-                                     attempt, audit, strict)
+                counts = load_silver(spark, stored_layer(spark, root, "bronze"), attempt, audit, strict)
             else:
-                counts = load_gold(spark, _failing(stored_layer(spark, root, "silver"), broken),
-                                   attempt, audit, strict)
-            (_counts(spark, layer, counts).withColumn("location", F.lit(attempt)).coalesce(1)
-             .write.mode("errorifexists").parquet(completion_marker(root, layer)))
+                counts = load_gold(spark, stored_layer(spark, root, "silver"), attempt, audit, strict)
+            mark_complete(spark, root, layer, counts, attempt, fingerprint)
     finally:
         audit.append_to(spark, audit_log(warehouse))
     published = spark.createDataFrame(
-        [(run_id, root, datetime.now(timezone.utc).replace(tzinfo=None), raw_dir,
-          fingerprint or source_fingerprint(spark, raw_dir))], PUBLISHED_SCHEMA)
+        [(run_id, root, datetime.now(timezone.utc).replace(tzinfo=None), raw_dir, fingerprint)],
+        PUBLISHED_SCHEMA)
     published.coalesce(1).write.mode("append").parquet(published_log(warehouse))
-    markers = [spark.read.parquet(completion_marker(root, layer)).select("layer", "table_name", "rows")
-               for layer in LAYERS]
-    return run_id, markers[0].unionByName(markers[1]).unionByName(markers[2])
-
-
-def _failing(tables: dict[str, DataFrame], fail_at: str | None) -> dict[str, DataFrame]:
-    """Make one input table raise when read, so a load stops part way (for restarts)."""
-    if not fail_at or fail_at not in tables:
-        return tables
-    df = tables[fail_at]
-    first = df.columns[0]
-    broken = df.withColumn(first, F.when(F.lit(True), F.raise_error(
-        F.lit(f"forced failure while loading {fail_at}"))).otherwise(F.col(first)).cast(
-        df.schema[first].dataType))
-    return {**{k: tables[k] for k in tables}, fail_at: broken}
+    rows = [(r["layer"], r["table_name"], r["rows"]) for layer in LAYERS
+            for r in completed_tables(spark, root, layer, fingerprint)]
+    return run_id, spark.createDataFrame(rows, COUNTS_SCHEMA)
 
 
 def published_root(spark: SparkSession, warehouse: str) -> str | None:
@@ -243,8 +236,18 @@ def published_root(spark: SparkSession, warehouse: str) -> str | None:
     return rows[0]["root"] if rows else None
 
 
-def run_audit(spark: SparkSession, warehouse: str, run_id: str) -> DataFrame:
-    """The stored audit rows of one run."""
-    return (spark.read.parquet(audit_log(warehouse)).filter(F.col("run_id") == run_id)
-            .select("layer", "table_name", "rows", "seconds", "status", "error"))
+def latest_run(spark: SparkSession, raw_dir: str, warehouse: str) -> str | None:
+    """The id of the latest run started over these raw files, published or not."""
+    if not exists(spark, started_log(warehouse)):
+        return None
+    runs = spark.read.schema(STARTED_SCHEMA).parquet(started_log(warehouse))
+    latest = (runs.filter(F.col("fingerprint") == source_fingerprint(spark, raw_dir))
+                  .orderBy(F.desc("started_at"), F.desc("run_id")).first())
+    return latest["run_id"] if latest else None
+
 
+def run_audit(spark: SparkSession, warehouse: str, run_id: str) -> DataFrame:
+    """The stored audit of one run: for each table, the last time that it was written or failed."""
+    last = F.max_by(F.struct("rows", "seconds", "status", "error"), "recorded_at").alias("last")
+    return (spark.read.schema(AUDIT_SCHEMA).parquet(audit_log(warehouse)).filter(F.col("run_id") == run_id)
+            .groupBy("layer", "table_name").agg(last).select("layer", "table_name", "last.*"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,27 +34,45 @@ def layers_from_raw(spark: SparkSession, raw_dir: str) -> Layers:
     return Layers(raw, bronze, silver, build_gold(silver))
 
 
-def completion_marker(root: str, layer: str) -> str:
-    """Where a run records that a layer is complete, with its tables' counts and folder."""
-    return table_path(root, "_completed", layer)
+MARKER_SCHEMA = ("layer string, table_name string, rows bigint, location string, fingerprint string, "
+                 "completed_at timestamp_ntz")
 
-
-# Completion markers are written once and never changed, so where a completed
-# layer lives can be remembered for the life of the process.
+# Where a completed layer lives, as far as this process knows.
 _LOCATIONS: dict[tuple[str, str], str] = {}
 
 
+def mark_complete(spark: SparkSession, root: str, layer: str, counts: dict[str, int], location: str,
+                  fingerprint: str) -> None:
+    """Record that a layer of a run is complete: its tables' rows, its folder and the raw files behind it.
+
+    The marker is one file, so a stop while it is written leaves none, and the next attempt adds its own."""
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    rows = [(layer, name, int(n), location, fingerprint, now) for name, n in counts.items()]
+    (spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(table_path(root, "_completed", layer)))
+    _LOCATIONS[(root, layer)] = location
+
+
+def completed_tables(spark: SparkSession, root: str, layer: str, fingerprint: str | None = None) -> list:
+    """The latest marker's rows of a layer, one per table (none if the layer is not complete), built from
+    the raw files that `fingerprint` names, if given."""
+    path = table_path(root, "_completed", layer)
+    if not exists(spark, path):
+        return []
+    rows = spark.read.schema(MARKER_SCHEMA).parquet(path).collect()
+    rows = [r for r in rows if fingerprint in (None, r["fingerprint"])]
+    latest = max(((r["completed_at"], r["location"]) for r in rows), default=None)
+    return [r for r in rows if (r["completed_at"], r["location"]) == latest]
+
+
 def layer_location(spark: SparkSession, root: str, layer: str) -> str:
     """The folder holding a layer's tables: the one its completion marker names, or
     `root` itself for a run written without markers."""
     if (root, layer) in _LOCATIONS:
         return _LOCATIONS[(root, layer)]
-    marker = completion_marker(root, layer)
-    if exists(spark, marker):
-        rows = spark.read.parquet(marker).select("location").distinct().collect()
-        if rows:
-            _LOCATIONS[(root, layer)] = rows[0]["location"]
-            return rows[0]["location"]
+    if rows := completed_tables(spark, root, layer):
+        _LOCATIONS[(root, layer)] = rows[0]["location"]
+        return rows[0]["location"]
     return root
 
 

@@ -4,13 +4,16 @@ and publication only of complete runs."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from emporium.plans import loads
 from emporium.plans.loads import full_refresh, published_root, run_audit
-from emporium.plans.warehouse import stored_layer
+from emporium.plans.warehouse import layer_location, stored_layer
+from emporium.sources.store import write_table
 
 
 @pytest.fixture()
@@ -38,26 +41,65 @@ def test_two_runs_give_the_same_tables_and_keys(spark, small_dir, warehouse):
     assert audit.filter(F.col("seconds") < 0).count() == 0
 
 
-def test_a_failed_run_is_audited_not_published_and_resumes(spark, small_dir, warehouse):
-    with pytest.raises(Exception):
-        full_refresh(spark, small_dir, warehouse, run_id="r1", fail_at="silver.customers")
+def fail_when_writing(monkeypatch, layer, name, message):
+    """Make the load stop at one table, as a full disk would."""
+    def write(df, root, to_layer, to_name):
+        if (to_layer, to_name) == (layer, name):
+            raise OSError(message)
+        return write_table(df, root, to_layer, to_name)
+    monkeypatch.setattr(loads, "write_table", write)
+
+
+def test_a_failed_run_is_audited_not_published_and_resumes(spark, small_dir, warehouse, monkeypatch):
+    message = "forced failure " + "x" * 5000
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_when_writing(patch, "silver", "customers", message)
+        full_refresh(spark, small_dir, warehouse)
     assert published_root(spark, warehouse) is None
-    first = run_audit(spark, warehouse, "r1").collect()
+    r1 = loads.latest_run(spark, small_dir, warehouse)
+    first = run_audit(spark, warehouse, r1).collect()
     failed = [r for r in first if r.status == "failed"]
     assert [(r.layer, r.table_name) for r in failed] == [("silver", "customers")]
-    assert "forced failure" in failed[0].error
+    assert failed[0].error == message
     assert all(r.layer == "bronze" or r.table_name != "geolocation" for r in first)
 
-    _, counts = full_refresh(spark, small_dir, warehouse, run_id="r1")
-    assert published_root(spark, warehouse).endswith("r1")
-    second = run_audit(spark, warehouse, "r1").collect()
+    # A stop while the completion marker is written leaves an unfinished folder behind.
+    os.makedirs(f"{warehouse}/runs/{r1}/_completed/silver/_temporary/0")
+    resumed, counts = full_refresh(spark, small_dir, warehouse)
+    assert resumed == r1 and published_root(spark, warehouse).endswith(r1)
+    second = run_audit(spark, warehouse, r1).collect()
     rewritten = [r for r in second if r not in first]
     assert rewritten and not any(r.layer == "bronze" for r in rewritten)
+    assert len({(r.layer, r.table_name) for r in second}) == len(second)
+    assert all(r.status == "ok" for r in second)
 
     _, clean = full_refresh(spark, small_dir, tempfile.mkdtemp(prefix="emporium-wh-"))
     assert rows_of(counts) == rows_of(clean)
-    assert stored_layer(spark, f"{warehouse}/runs/r1", "gold")["fact_sales"].count() > 0
-    assert len(os.listdir(f"{warehouse}/runs/r1/attempts")) == 2
+    assert stored_layer(spark, f"{warehouse}/runs/{r1}", "gold")["fact_sales"].count() > 0
+    assert len(os.listdir(f"{warehouse}/runs/{r1}/attempts")) == 2
+
+
+def test_files_that_change_never_count_as_loaded(spark, small_dir, warehouse, monkeypatch):
+    raw_dir = shutil.copytree(small_dir, tempfile.mkdtemp(prefix="emporium-raw-") + "/export")
+    orders = f"{raw_dir}/mp_orders.parquet"
+    os.chmod(orders, 0o644)
+
+    def deliver_again(df, root, layer, name):
+        if (layer, name) == ("bronze", "customers"):
+            os.utime(orders, (1, 1))
+        return write_table(df, root, layer, name)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="changed"):
+        patch.setattr(loads, "write_table", deliver_again)
+        full_refresh(spark, raw_dir, warehouse, run_id="r1")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_when_writing(patch, "silver", "products", "stop")
+        full_refresh(spark, raw_dir, warehouse, run_id="r1")
+    os.utime(orders, (2, 2))  # delivered again between the stop and the restart
+    full_refresh(spark, raw_dir, warehouse, run_id="r1")
+    assert len(os.listdir(f"{warehouse}/runs/r1/_completed/bronze")) > 0
+    locations = {layer: layer_location(spark, f"{warehouse}/runs/r1", layer) for layer in loads.LAYERS}
+    assert len(set(locations.values())) == 1
 
 
 def test_a_csv_export_loads_like_its_parquet_copy(spark, small_dir, warehouse):
