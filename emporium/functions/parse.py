@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from emporium.functions.text import as_column, trim_spaces
 
 # Optional sign followed by digits only: '4.0' and 'n/a' are not integers.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # The export's timestamp layout 'yyyy-MM-dd HH:mm:ss', with an optional fraction.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?\z"
 
 MONEY_TYPE = "decimal(10,2)"
 COORDINATE_TYPE = "decimal(10,8)"

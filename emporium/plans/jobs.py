@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans import bronze as B
 from emporium.plans import questions as Q
+from emporium.plans import reports
 from emporium.plans import silver as S
 from emporium.plans.gold import review_product_links as _review_links
 from emporium.plans.loads import (LoadAudit, current_run, full_refresh, latest_run,
@@ -360,6 +361,23 @@ def delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.delivery_performance(_gold(spark, raw_dir))
 
 
+def _silver(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The stored silver layer of the current load of these raw files."""
+    return stored_layer(spark, _run_root(spark, raw_dir), "silver")
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.payment_reconciliation(_silver(spark, raw_dir))
+
+
+def seller_delivery_geography(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.seller_delivery_geography(_gold(spark, raw_dir), _silver(spark, raw_dir))
+
+
+def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.customer_cohorts(_silver(spark, raw_dir))
+
+
 def approx_buyers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.approx_buyers_by_state(_gold(spark, raw_dir))
 
