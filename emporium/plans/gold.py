@@ -292,7 +292,8 @@ def review_product_links(reviews: DataFrame, sales: DataFrame, products: DataFra
               .join(sold, "order_id", "left")
               .withColumn("product_key", F.coalesce("product_key",
                                                     F.lit(UNKNOWN_PRODUCT["product_key"]).cast("long"))))
-    ids = key_lookup(products, ["product_key"], "product_id")
+    # The dimension holds each key once. Joined as it is stored, a frequent product can be split.
+    ids = products.select("product_key", "product_id")
     return linked.join(ids, "product_key", "left").select(
         "review_id", "order_id", "product_key", "product_id", "review_score")
 

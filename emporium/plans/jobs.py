@@ -34,14 +34,10 @@ from emporium.sources.raw import EXPORT_NAMES, read_raw_table, read_raw_tables
 from emporium.sources.store import new_run_dir, read_table, warehouse_root, write_table
 
 
-def _stored(spark: SparkSession, df: DataFrame, layer: str, name: str,
-            extra: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Write `df` (and any side tables, such as rejects or key reports) to a fresh
-    run folder and return the stored table."""
+def _stored(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write `df` to a fresh run folder and return the stored table."""
     root = new_run_dir(spark, name)
     write_table(df, root, layer, name)
-    for side_name, side in (extra or {}).items():
-        write_table(side, root, "quality", side_name)
     return read_table(spark, root, layer, name)
 
 
@@ -135,8 +131,12 @@ def approx_category_medians(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _silver_with_keys(spark, df, name, check_name, keys) -> DataFrame:
-    return _stored(spark, df, "silver", name,
-                   {f"{check_name}_keys": key_violations(df, check_name, keys)})
+    """Store a silver table, and beside it the report of its NULL or repeated keys."""
+    root = new_run_dir(spark, name)
+    write_table(df, root, "silver", name)
+    stored = read_table(spark, root, "silver", name)
+    write_table(key_violations(stored, check_name, keys), root, "quality", f"{check_name}_keys")
+    return stored
 
 
 def silver_orders(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -320,7 +320,7 @@ def weekend_vs_weekday(gold: dict[str, DataFrame]) -> DataFrame:
     typed = per_order.join(cal, per_order["order_purchase_time_key"] == cal["time_key"])
     day_type = F.when(F.col("is_weekend"), "Weekend").otherwise("Weekday")
     return (typed.groupBy(day_type.alias("day_type"))
-            .agg(F.count_distinct("order_id").alias("total_orders"),
+            .agg(F.count(F.lit(1)).alias("total_orders"),
                  F.sum("_revenue").cast("double").alias("total_revenue"))
             .orderBy("day_type"))
 
@@ -357,7 +357,7 @@ def sales_by_state(gold: dict[str, DataFrame]) -> DataFrame:
     """Revenue, distinct orders and revenue share (x 100) per customer state."""
     per_state = (_per_customer(gold, ["order_id"]).groupBy("geolocation_state")
                  .agg(F.sum("_revenue").alias("_revenue"),
-                      F.count_distinct("order_id").alias("total_orders")))
+                      F.count(F.lit(1)).alias("total_orders")))
     total = per_state.agg(F.sum("_revenue").alias("_all"))
     return (per_state.crossJoin(F.broadcast(total))
             .select("geolocation_state", F.col("_revenue").cast("double").alias("revenue"),
@@ -386,11 +386,11 @@ def revenue_mtd(gold: dict[str, DataFrame]) -> DataFrame:
         F.sum("price").alias("_revenue"))
     cal = gold["dim_time"].select("time_key", "full_date", "calendar_year", "calendar_month")
     days = (cal.join(daily, cal["time_key"] == daily["order_purchase_time_key"], "left")
-            .withColumn("daily_revenue", F.coalesce(F.col("_revenue").cast("double"), F.lit(0.0))))
+            .withColumn("_revenue", F.coalesce("_revenue", F.lit(0))))
     month = (Window.partitionBy("calendar_year", "calendar_month").orderBy("full_date")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    mtd = days.select("full_date", "daily_revenue",
-                      F.sum("daily_revenue").over(month).alias("mtd_revenue"))
+    mtd = days.select("full_date", F.col("_revenue").cast("double").alias("daily_revenue"),
+                      F.sum("_revenue").over(month).cast("double").alias("mtd_revenue"))
     prev = mtd.select(F.col("full_date").alias("_prev_date"),
                       F.col("mtd_revenue").alias("previous_month_mtd"))
     return (mtd.withColumn("_prev_date", F.add_months("full_date", -1))

@@ -39,15 +39,12 @@ def silver_category_names(bronze_translation: DataFrame) -> DataFrame:
 
 def translate_category(bronze_products: DataFrame, bronze_translation: DataFrame) -> DataFrame:
     """Replace the raw category by its English name when the raw text equals a cleaned
-    source name exactly, else keep it; then normalise (see `clean_category`).
-
-    The translation is a fixed list of a few dozen names that does not grow with
-    the catalogue, so it is broadcast."""
+    source name exactly, else keep it; then normalise (see `clean_category`)."""
     names = translation_groups(bronze_translation).select(
         F.col("product_category_name").alias("_source_name"),
         F.col("product_category_name_english").alias("_english_name"))
     joined = bronze_products.join(
-        F.broadcast(names), bronze_products["product_category_name"] == names["_source_name"], "left")
+        names, bronze_products["product_category_name"] == names["_source_name"], "left")
     return joined.withColumn(
         "product_category_name_english",
         clean_category(F.coalesce(F.col("_english_name"), F.col("product_category_name"))))

@@ -6,6 +6,8 @@ A warehouse root holds one folder per layer and one Parquet table per name:
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -44,11 +46,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def warehouse_root(spark: SparkSession) -> str:
     """The folder for warehouse runs: the session's `spark.emporium.warehouse.dir`,
-    else a folder under the session's SQL warehouse directory."""
+    else a folder under the session's SQL warehouse directory.
+
+    Spark's own default for that is a folder of the driver's machine, which only a
+    local session can use."""
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/emporium"
+    default = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    own_folder = default.removeprefix("file:").rstrip("/") == os.path.abspath("spark-warehouse")
+    if own_folder and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError(f"set {WAREHOUSE_CONF} to a shared folder on the cluster")
+    return default + "/emporium"
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
