@@ -10,16 +10,20 @@ before a table's single write:
   appended under zip 0, then customers and sellers are linked by city and state;
 * the unknown product member;
 * zero date keys made NULL where the key may be missing;
-* rows breaking a NOT NULL rule go to rejects, never into a fact.
+* rows breaking a NOT NULL rule or a text width go to rejects, never into a
+  dimension or fact.
 
 Order-sized joins are shuffle joins on the join key. No dimension that grows
 with the data is forced into a broadcast: adaptive execution broadcasts a side
-only after measuring it, and splits skewed keys (a hot product or seller).
+only after measuring it. It splits a frequent key (a hot product or seller) only
+where both sides come straight from a shuffle, so a load stores each key lookup,
+one row per key, and joins the stored copy.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import (date_key, date_key_or_zero, hours_crossed, is_weekend,
                                       midnights_crossed, week_of_year, weekday_name)
 from emporium.functions.text import cut, text_length
+from emporium.operators.contracts import Contract, broken_rules, check_contract
 from emporium.operators.impute import impute_global_mean
 from emporium.operators.keys import (add_unknown_member, attach_key, key_lookup,
                                      sentinel_to_null, with_surrogate_key)
@@ -38,6 +43,29 @@ CITY_WIDTH = 100
 STATE_WIDTH = 20
 REVIEW_ID_WIDTH = 150
 
+# What the rows of each table must meet; reviews and locations are cut to fit instead.
+CONTRACTS = {
+    "dim_customer": Contract(widths={"customer_id": 50, "customer_unique_id": 50, "customer_city": 100,
+                                     "customer_state": 50}),
+    "dim_seller": Contract(widths={"seller_id": 50, "seller_city": 100, "seller_state": 50}),
+    "dim_product": Contract(widths={"product_id": 50, "product_category_name": 100}),
+    "dim_payment_type": Contract(widths={"payment_type": 50}),
+    "fact_order_header": Contract({"purchase_time": "order_purchase_timestamp"},
+                                  {"order_id": 150, "order_status": 20}),
+    "fact_sales": Contract({"estimated_time": "order_estimated_delivery_date", "freight_value": "freight_value",
+                            "order_item_id": "order_item_id", "price": "price",
+                            "purchase_time": "order_purchase_timestamp"}, {"order_id": 150}),
+    "fact_geolocation": Contract({"purchase_time": "order_purchase_timestamp",
+                                  "total_freight_value": "total_freight_value"}, {"order_id": 150}),
+}
+
+
+def rejected(table: str, rows: DataFrame, row_id: str) -> DataFrame:
+    """The rows with `reasons` to keep them out of a table, as rows of the rejects table."""
+    item = F.col("order_item_id") if "order_item_id" in rows.columns else F.lit(None).cast("int")
+    return rows.filter(F.size("reasons") > 0).select(
+        F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), item.alias("order_item_id"), "reasons")
+
 
 # ---------------------------------------------------------------- calendar
 
@@ -67,16 +95,19 @@ def dim_time(orders: DataFrame, start: str | None = None, end: str | None = None
 
 # ---------------------------------------------------------------- dimensions
 
-def customer_members(customers: DataFrame) -> DataFrame:
-    """Distinct accounts with their person and standardised place, keyed."""
-    base = customers.select("customer_id", "customer_unique_id", "customer_city",
-                            "customer_state").distinct()
-    return with_surrogate_key(base, "customer_key", ["customer_id"])
+def customer_members(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct accounts with their person and standardised place, keyed, and the rejects."""
+    valid, broken = check_contract(customers.select("customer_id", "customer_unique_id", "customer_city",
+                                                    "customer_state").distinct(), CONTRACTS["dim_customer"])
+    return (with_surrogate_key(valid, "customer_key", ["customer_id"]),
+            rejected("dim_customer", broken, "customer_id"))
 
 
-def seller_members(sellers: DataFrame) -> DataFrame:
-    base = sellers.select("seller_id", "seller_city", "seller_state").distinct()
-    return with_surrogate_key(base, "seller_key", ["seller_id"])
+def seller_members(sellers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct sellers with their standardised place, keyed, and the rejects."""
+    valid, broken = check_contract(sellers.select("seller_id", "seller_city", "seller_state").distinct(),
+                                   CONTRACTS["dim_seller"])
+    return with_surrogate_key(valid, "seller_key", ["seller_id"]), rejected("dim_seller", broken, "seller_id")
 
 
 def geolocation_zip_rows(geolocation: DataFrame) -> DataFrame:
@@ -108,31 +139,36 @@ def recover_geolocations(dim_geo: DataFrame, places: DataFrame) -> DataFrame:
     return dim_geo.unionByName(keyed.select(*dim_geo.columns))
 
 
-def link_geolocation(members: DataFrame, dim_geo: DataFrame, city: str, state: str) -> DataFrame:
-    """Set `geolocation_key` to the lowest location key with the member's city and
-    state; NULL when either is NULL. Never adds or drops rows."""
-    lookup = (dim_geo.filter(F.col("geolocation_city").isNotNull()
-                             & F.col("geolocation_state").isNotNull())
-              .groupBy(F.col("geolocation_city").alias("_c"), F.col("geolocation_state").alias("_s"))
-              .agg(F.min("geolocation_key").alias("geolocation_key")))
-    joined = members.join(lookup, (members[city] == lookup["_c"])
-                          & (members[state] == lookup["_s"]), "left")
+def place_lookup(dim_geo: DataFrame) -> DataFrame:
+    """The lowest location key of each city and state."""
+    return (dim_geo.filter(F.col("geolocation_city").isNotNull() & F.col("geolocation_state").isNotNull())
+            .groupBy(F.col("geolocation_city").alias("_c"), F.col("geolocation_state").alias("_s"))
+            .agg(F.min("geolocation_key").alias("geolocation_key")))
+
+
+def link_geolocation(members: DataFrame, places: DataFrame, city: str, state: str) -> DataFrame:
+    """Set `geolocation_key` from a `place_lookup` by the member's city and state;
+    NULL when either is NULL. Never adds or drops rows."""
+    joined = members.join(places, (members[city] == places["_c"])
+                          & (members[state] == places["_s"]), "left")
     return joined.drop("_c", "_s")
 
 
-def dim_payment_type(payments: DataFrame) -> DataFrame:
-    """Each standardised payment type, grouped as card payment or other."""
+def dim_payment_type(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each standardised payment type, grouped as card payment or other, and the rejects."""
     types = payments.select("payment_type").filter(F.col("payment_type").isNotNull()).distinct()
     grouped = types.withColumn("payment_type_group",
                                F.when(F.col("payment_type").isin(*CARD_TYPES), "Card Payment")
                                .otherwise("Other"))
-    return with_surrogate_key(grouped, "payment_key", ["payment_type"])
+    valid, broken = check_contract(grouped, CONTRACTS["dim_payment_type"])
+    return (with_surrogate_key(valid, "payment_key", ["payment_type"]),
+            rejected("dim_payment_type", broken, "payment_type"))
 
 
-def dim_product(products: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Silver products: a NULL category becomes 'Uncategorized', missing name and
     description lengths get the table-wide integer mean, then the unknown product
-    (-1, 'UNKNOWN', 'Unknown') with NULL measures is appended."""
+    (-1, 'UNKNOWN', 'Unknown') with NULL measures is appended. The rejects come second."""
     base = products.select(
         "product_id",
         F.coalesce("product_category_name_english", F.lit("Uncategorized"))
@@ -140,8 +176,9 @@ def dim_product(products: DataFrame) -> DataFrame:
         "product_name_length", "product_description_length", "product_weight_g",
         "product_length_cm", "product_height_cm", "product_width_cm")
     filled = impute_global_mean(base, ["product_name_length", "product_description_length"])
-    keyed = with_surrogate_key(filled, "product_key", ["product_id"])
-    return add_unknown_member(keyed, UNKNOWN_PRODUCT)
+    valid, broken = check_contract(filled, CONTRACTS["dim_product"])
+    keyed = with_surrogate_key(valid, "product_key", ["product_id"])
+    return add_unknown_member(keyed, UNKNOWN_PRODUCT), rejected("dim_product", broken, "product_id")
 
 
 # ---------------------------------------------------------------- facts
@@ -155,14 +192,18 @@ def one_order_per_id(orders: DataFrame) -> DataFrame:
                   .select("order_id", "_o.*"))
 
 
-def fact_order_header(orders: DataFrame, customer_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every silver order with a purchase time, and the rejects without one."""
-    rejects = orders.filter(F.col("order_purchase_timestamp").isNull()).select(
-        F.lit("fact_order_header").alias("table_name"), "order_id",
-        F.lit(None).cast("int").alias("order_item_id"),
-        F.array(F.lit("purchase_time")).alias("reasons"))
-    valid = orders.filter(F.col("order_purchase_timestamp").isNotNull())
-    keyed = attach_key(valid, customer_keys, ["customer_id"], "customer_key")
+def account_lookup(members: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per account of the silver customers: its key (NULL if it was rejected) and zip prefix."""
+    zips = customers.groupBy("customer_id").agg(
+        F.min("customer_zip_code_prefix").alias("customer_zip_code_prefix"))
+    return (zips.join(key_lookup(members, ["customer_id"], "customer_key"), "customer_id", "left")
+                .withColumn("known_account", F.lit(True)))
+
+
+def fact_order_header(orders: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every silver order that meets the contract, and the rejects."""
+    valid, broken = check_contract(orders, CONTRACTS["fact_order_header"])
+    keyed = attach_key(valid, accounts, ["customer_id"], "customer_key")
     header = keyed.select(
         "customer_key",
         date_key_or_zero("order_purchase_timestamp").alias("purchase_time_key"),
@@ -171,13 +212,13 @@ def fact_order_header(orders: DataFrame, customer_keys: DataFrame) -> tuple[Data
         hours_crossed("order_purchase_timestamp", "order_approved_at")
         .alias("time_to_approve_hours"))
     header = sentinel_to_null(header, ["approved_time_key"])
-    header = with_surrogate_key(header, "order_header_sk", ["order_id"])
-    return header, rejects
+    return (with_surrogate_key(header, "order_header_sk", ["order_id"]),
+            rejected("fact_order_header", broken, "order_id"))
 
 
 def order_payment_keys(payments: DataFrame, payment_keys: DataFrame) -> DataFrame:
     """Per order, the key of its payment with the lowest sequence among those with a
-    type (ties broken by type). One row per order, so it never adds sales rows."""
+    type (ties broken by type). One row per order, so it never adds rows."""
     first = (payments.filter(F.col("payment_type").isNotNull())
              .groupBy("order_id")
              .agg(F.min(F.struct("payment_sequential", "payment_type")).alias("_p"))
@@ -185,41 +226,20 @@ def order_payment_keys(payments: DataFrame, payment_keys: DataFrame) -> DataFram
     return first.join(payment_keys, "payment_type", "left").select("order_id", "payment_key")
 
 
-def sale_reasons() -> Column:
-    """Sorted names of the NOT NULL rules an item breaks."""
-    checks = [("estimated_time", "order_estimated_delivery_date"),
-              ("freight_value", "freight_value"),
-              ("order_item_id", "order_item_id"),
-              ("price", "price"),
-              ("purchase_time", "order_purchase_timestamp")]
-    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(name))
-                                     for name, c in checks]))
-
-
-def sales_candidates(items: DataFrame, orders_one: DataFrame) -> DataFrame:
-    """Silver items of known orders, with the order's customer (and its key, when
-    `orders_one` carries it) and times, and the reasons (possibly none) why the
-    item cannot enter the sales fact."""
-    keep = ["order_id", "customer_id", "order_purchase_timestamp",
+def sales_candidates(items: DataFrame, keyed_orders: DataFrame) -> DataFrame:
+    """Silver items of known orders with the order's times, customer and payment keys,
+    and the reasons (possibly none) why the item cannot enter the sales fact."""
+    keep = ["order_id", "customer_key", "payment_key", "order_purchase_timestamp",
             "order_estimated_delivery_date", "order_delivered_customer_date"]
-    keep += [c for c in ["customer_key"] if c in orders_one.columns]
-    return items.join(orders_one.select(*keep), "order_id").withColumn("reasons", sale_reasons())
-
+    return items.join(keyed_orders.select(*keep), "order_id").withColumn(
+        "reasons", broken_rules(CONTRACTS["fact_sales"]))
 
-def sales_rejects(candidates: DataFrame) -> DataFrame:
-    return candidates.filter(F.size("reasons") > 0).select(
-        F.lit("fact_sales").alias("table_name"), "order_id", "order_item_id", "reasons")
 
-
-def fact_sales(candidates: DataFrame, customer_keys: DataFrame, product_keys: DataFrame,
-               seller_keys: DataFrame, payment_of_order: DataFrame) -> DataFrame:
+def fact_sales(candidates: DataFrame, product_keys: DataFrame, seller_keys: DataFrame) -> DataFrame:
     """One row per valid sold item with dimension keys (0 when not found), date keys
     (delivered NULL when there is no delivery), price, freight and payment key."""
     valid = candidates.filter(F.size("reasons") == 0)
-    keyed = valid.join(payment_of_order, "order_id", "left")
-    if "customer_key" not in keyed.columns:
-        keyed = attach_key(keyed, customer_keys, ["customer_id"], "customer_key")
-    keyed = attach_key(keyed, product_keys, ["product_id"], "product_key")
+    keyed = attach_key(valid, product_keys, ["product_id"], "product_key")
     keyed = attach_key(keyed, seller_keys, ["seller_id"], "seller_key")
     sales = keyed.select(
         "order_id", "order_item_id", "customer_key", "product_key", "seller_key",
@@ -230,16 +250,11 @@ def fact_sales(candidates: DataFrame, customer_keys: DataFrame, product_keys: Da
     return sentinel_to_null(sales, ["order_delivered_time_key", "order_estimated_time_key"])
 
 
-def fact_order_reviews(reviews: DataFrame, orders_one: DataFrame,
-                       customer_keys: DataFrame) -> DataFrame:
+def fact_order_reviews(reviews: DataFrame, keyed_orders: DataFrame) -> DataFrame:
     """Review rows (repeats kept) of known orders. The source never links a review to
     a product, so every product key is the unknown member -1; the per-product view
     is `review_product_links`."""
-    if "customer_key" in orders_one.columns:
-        keyed = reviews.join(orders_one.select("order_id", "customer_key"), "order_id")
-    else:
-        known = reviews.join(orders_one.select("order_id", "customer_id"), "order_id")
-        keyed = attach_key(known, customer_keys, ["customer_id"], "customer_key")
+    keyed = reviews.join(keyed_orders.select("order_id", "customer_key"), "order_id")
     return keyed.select(
         cut("review_id", REVIEW_ID_WIDTH).alias("review_id"),
         cut("order_id", REVIEW_ID_WIDTH).alias("order_id"),
@@ -250,29 +265,23 @@ def fact_order_reviews(reviews: DataFrame, orders_one: DataFrame,
         text_length("review_comment_message").alias("review_comment_length"))
 
 
-def fact_geolocation(orders_one: DataFrame, items: DataFrame, customers: DataFrame,
-                     zip_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per order with items and a known customer: the location key of the customer's
-    zip (0 if none; the seller's key is the same proxy), date keys, total freight
-    and midnights to delivery. Orders with no freight total or purchase time go to
-    rejects. Freight is summed per order before any join."""
+def delivery_candidates(keyed_orders: DataFrame, items: DataFrame, zip_rows: DataFrame) -> DataFrame:
+    """Per order with items and a known customer: its total freight, the location key of
+    the customer's zip, and the reasons (possibly none) why it cannot enter the delivery
+    fact. Freight is summed per order before any join."""
     freight = items.groupBy("order_id").agg(F.sum("freight_value").alias("total_freight_value"))
-    zips = customers.groupBy("customer_id").agg(
-        F.min("customer_zip_code_prefix").alias("customer_zip_code_prefix"))
-    zip_keys = key_lookup(zip_rows, ["geolocation_zip_code_prefix"], "geolocation_key")
-    o = (orders_one.join(freight, "order_id").join(zips, "customer_id")
-         .join(zip_keys, F.col("customer_zip_code_prefix") == F.col("geolocation_zip_code_prefix"),
-               "left"))
-    broken = F.col("total_freight_value").isNull() | F.col("order_purchase_timestamp").isNull()
-    rejects = o.filter(broken).select(
-        F.lit("fact_geolocation").alias("table_name"), "order_id",
-        F.lit(None).cast("int").alias("order_item_id"),
-        F.array_compact(F.array(
-            F.when(F.col("total_freight_value").isNull(), F.lit("freight_value")),
-            F.when(F.col("order_purchase_timestamp").isNull(), F.lit("purchase_time"))))
-        .alias("reasons"))
+    zips = zip_rows.select(F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"), "geolocation_key")
+    return (keyed_orders.filter("known_account").join(freight, "order_id")
+            .join(zips, "customer_zip_code_prefix", "left")
+            .select("order_id", "geolocation_key", "total_freight_value", "order_purchase_timestamp",
+                    "order_delivered_customer_date", broken_rules(CONTRACTS["fact_geolocation"]).alias("reasons")))
+
+
+def fact_geolocation(candidates: DataFrame) -> DataFrame:
+    """Valid deliveries: location key (0 if the zip is unknown; the seller's key is the same
+    proxy), date keys, total freight and midnights to delivery."""
     geo_key = F.coalesce(F.col("geolocation_key"), F.lit(0).cast("long"))
-    fact = o.filter(~broken).select(
+    return candidates.filter(F.size("reasons") == 0).select(
         "order_id", geo_key.alias("customer_geolocation_key"),
         geo_key.alias("seller_geolocation_key"),
         date_key_or_zero("order_purchase_timestamp").alias("order_purchase_time_key"),
@@ -280,21 +289,23 @@ def fact_geolocation(orders_one: DataFrame, items: DataFrame, customers: DataFra
         "total_freight_value",
         midnights_crossed("order_purchase_timestamp", "order_delivered_customer_date")
         .alias("delivery_time_days"))
-    return fact, rejects
 
 
-def review_product_links(reviews: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+def reviewed_product_keys(reviews: DataFrame, sales: DataFrame) -> DataFrame:
     """Each review once per distinct product key sold in its order, or once for the
-    unknown product when the order sold nothing. The id is NULL for key 0 (a product
-    absent from the catalogue)."""
+    unknown product when the order sold nothing."""
     sold = sales.select("order_id", "product_key").distinct()
-    linked = (reviews.select("review_id", "order_id", "review_score")
-              .join(sold, "order_id", "left")
-              .withColumn("product_key", F.coalesce("product_key",
-                                                    F.lit(UNKNOWN_PRODUCT["product_key"]).cast("long"))))
+    unknown = F.lit(UNKNOWN_PRODUCT["product_key"]).cast("long")
+    return (reviews.select("review_id", "order_id", "review_score").join(sold, "order_id", "left")
+            .withColumn("product_key", F.coalesce("product_key", unknown)))
+
+
+def review_product_links(reviews: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """`reviewed_product_keys` with the product's id, which is NULL for key 0 (a product
+    absent from the catalogue)."""
     # The dimension holds each key once. Joined as it is stored, a frequent product can be split.
     ids = products.select("product_key", "product_id")
-    return linked.join(ids, "product_key", "left").select(
+    return reviewed_product_keys(reviews, sales).join(ids, "product_key", "left").select(
         "review_id", "order_id", "product_key", "product_id", "review_score")
 
 
@@ -312,48 +323,61 @@ LOAD_ORDER = ["dim_geolocation", "dim_customer", "dim_seller", "dim_payment_type
 class GoldModel:
     """The gold tables of one silver layer, and the intermediate results other jobs
     reuse. Everything is planned on first use, in dependency order: dimensions,
-    then location recovery and links, then facts. Key lookups use the keyed
-    members before their location link, so a fact never waits on the location
-    dimension it does not read."""
+    then location recovery and links, then facts.
 
-    def __init__(self, silver, calendar_start: str | None = None,
-                 calendar_end: str | None = None):
+    `keep` takes the name and plan of each intermediate result that several tables
+    read, and returns what they read: a load stores it, so that it is computed once
+    and joined straight from its files; by default it stays a plan."""
+
+    def __init__(self, silver, calendar_start: str | None = None, calendar_end: str | None = None,
+                 keep: Callable[[str, DataFrame], DataFrame] = lambda name, df: df):
         self.silver = silver
         self.calendar = (calendar_start, calendar_end)
+        self.keep = keep
         self.tables = LazyTables({name: getattr(self, "_" + name) for name in GOLD_TABLES})
 
     # dimensions
     @cached_property
-    def customer_members(self) -> DataFrame:
+    def customer_members(self) -> tuple[DataFrame, DataFrame]:
         return customer_members(self.silver["customers"])
 
     @cached_property
-    def seller_members(self) -> DataFrame:
+    def seller_members(self) -> tuple[DataFrame, DataFrame]:
         return seller_members(self.silver["sellers"])
 
     @cached_property
     def zip_rows(self) -> DataFrame:
         return geolocation_zip_rows(self.silver["geolocation"])
 
+    @cached_property
+    def places(self) -> DataFrame:
+        return self.keep("places", place_lookup(self.tables["dim_geolocation"]))
+
     def _dim_geolocation(self) -> DataFrame:
-        geo = recover_geolocations(self.zip_rows, self.customer_members.select(
-            "customer_city", "customer_state"))
-        return recover_geolocations(geo, self.seller_members.select("seller_city", "seller_state"))
+        return recover_geolocations(self.zip_rows, self.customer_members[0].select(
+            "customer_city", "customer_state").union(
+            self.seller_members[0].select("seller_city", "seller_state")))
 
     def _dim_customer(self) -> DataFrame:
-        return link_geolocation(self.customer_members, self.tables["dim_geolocation"],
-                                "customer_city", "customer_state")
+        return link_geolocation(self.customer_members[0], self.places, "customer_city", "customer_state")
 
     def _dim_seller(self) -> DataFrame:
-        return link_geolocation(self.seller_members, self.tables["dim_geolocation"],
-                                "seller_city", "seller_state")
+        return link_geolocation(self.seller_members[0], self.places, "seller_city", "seller_state")
 
-    def _dim_payment_type(self) -> DataFrame:
+    @cached_property
+    def payment_types(self) -> tuple[DataFrame, DataFrame]:
         return dim_payment_type(self.silver["order_payments"])
 
-    def _dim_product(self) -> DataFrame:
+    def _dim_payment_type(self) -> DataFrame:
+        return self.payment_types[0]
+
+    @cached_property
+    def products(self) -> tuple[DataFrame, DataFrame]:
         return dim_product(self.silver["products"])
 
+    def _dim_product(self) -> DataFrame:
+        return self.products[0]
+
     def _dim_time(self) -> DataFrame:
         return dim_time(self.silver["orders"], *self.calendar)
 
@@ -365,65 +389,62 @@ class GoldModel:
     # key lookups: from a stored dimension when one is pinned, else from the keyed
     # members (the same keys, without waiting on the location link)
     @cached_property
-    def customer_keys(self) -> DataFrame:
-        source = self.tables.built("dim_customer") or self.customer_members
-        return key_lookup(source, ["customer_id"], "customer_key")
+    def accounts(self) -> DataFrame:
+        source = self.tables.built("dim_customer") or self.customer_members[0]
+        return self.keep("accounts", account_lookup(source, self.silver["customers"]))
 
     @cached_property
     def product_keys(self) -> DataFrame:
-        products = self.tables["dim_product"]
-        return key_lookup(products.filter(F.col("product_key") > 0), ["product_id"], "product_key")
+        products = self.tables["dim_product"].filter(F.col("product_key") > 0)
+        return self.keep("product_keys", key_lookup(products, ["product_id"], "product_key"))
 
     @cached_property
     def seller_keys(self) -> DataFrame:
-        source = self.tables.built("dim_seller") or self.seller_members
-        return key_lookup(source, ["seller_id"], "seller_key")
-
-    @cached_property
-    def orders_one(self) -> DataFrame:
-        return one_order_per_id(self.silver["orders"])
+        source = self.tables.built("dim_seller") or self.seller_members[0]
+        return self.keep("seller_keys", key_lookup(source, ["seller_id"], "seller_key"))
 
     @cached_property
     def keyed_orders(self) -> DataFrame:
-        """One row per order with its customer key, joined once at order level so the
-        item-sized facts need no join on the customer."""
-        return attach_key(self.orders_one, self.customer_keys, ["customer_id"], "customer_key")
+        """One row per order with its customer's key and zip prefix and its payment key,
+        joined once at order level so the item-sized facts need not."""
+        payment_keys = key_lookup(self.tables["dim_payment_type"], ["payment_type"], "payment_key")
+        paid = order_payment_keys(self.silver["order_payments"], payment_keys)
+        orders = one_order_per_id(self.silver["orders"]).join(paid, "order_id", "left")
+        return self.keep("keyed_orders", attach_key(orders, self.accounts, ["customer_id"], "customer_key"))
 
     # facts
     @cached_property
     def _header(self) -> tuple[DataFrame, DataFrame]:
-        return fact_order_header(self.silver["orders"], self.customer_keys)
+        return fact_order_header(self.silver["orders"], self.accounts)
 
     def _fact_order_header(self) -> DataFrame:
         return self._header[0]
 
     @cached_property
     def sales_candidates(self) -> DataFrame:
-        return sales_candidates(self.silver["order_items"], self.keyed_orders)
+        return self.keep("sales_candidates", sales_candidates(self.silver["order_items"], self.keyed_orders))
 
     def _fact_sales(self) -> DataFrame:
-        payment_keys = key_lookup(self.tables["dim_payment_type"], ["payment_type"], "payment_key")
-        return fact_sales(self.sales_candidates, self.customer_keys, self.product_keys,
-                          self.seller_keys,
-                          order_payment_keys(self.silver["order_payments"], payment_keys))
+        return fact_sales(self.sales_candidates, self.product_keys, self.seller_keys)
 
     def _fact_order_reviews(self) -> DataFrame:
-        return fact_order_reviews(self.silver["order_reviews"], self.keyed_orders,
-                                  self.customer_keys)
+        return fact_order_reviews(self.silver["order_reviews"], self.keyed_orders)
 
     @cached_property
-    def _geo_fact(self) -> tuple[DataFrame, DataFrame]:
-        return fact_geolocation(self.orders_one, self.silver["order_items"],
-                                self.silver["customers"], self.zip_rows)
+    def delivery_candidates(self) -> DataFrame:
+        return self.keep("delivery_candidates", delivery_candidates(
+            self.keyed_orders, self.silver["order_items"], self.zip_rows))
 
     def _fact_geolocation(self) -> DataFrame:
-        return self._geo_fact[0]
+        return fact_geolocation(self.delivery_candidates)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        """Rows kept out of the facts, with the rules they broke."""
-        return (self._header[1].unionByName(sales_rejects(self.sales_candidates))
-                .unionByName(self._geo_fact[1]))
+        """Rows kept out of the dimensions and facts, with the names of the values that broke a rule."""
+        return reduce(DataFrame.unionByName, [
+            self.customer_members[1], self.seller_members[1], self.products[1], self.payment_types[1],
+            self._header[1], rejected("fact_sales", self.sales_candidates, "order_id"),
+            rejected("fact_geolocation", self.delivery_candidates, "order_id")])
 
     @cached_property
     def review_links(self) -> DataFrame:
@@ -431,7 +452,7 @@ class GoldModel:
                                     self.tables["dim_product"])
 
 
-def build_gold(silver, calendar_start: str | None = None,
-               calendar_end: str | None = None) -> GoldModel:
+def build_gold(silver, calendar_start: str | None = None, calendar_end: str | None = None,
+               **settings) -> GoldModel:
     """The gold model of a silver layer (lazy plans)."""
-    return GoldModel(silver, calendar_start, calendar_end)
+    return GoldModel(silver, calendar_start, calendar_end, **settings)

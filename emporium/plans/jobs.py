@@ -31,7 +31,7 @@ from emporium.plans.quality import check_foreign_keys as _fk, check_primary_keys
 from emporium.plans.quality import key_violations, profile_tables as _profile
 from emporium.plans.warehouse import stored_layer, stored_table
 from emporium.sources.raw import EXPORT_NAMES, read_raw_table, read_raw_tables
-from emporium.sources.store import new_run_dir, read_table, warehouse_root, write_table
+from emporium.sources.store import keeper, new_run_dir, read_table, warehouse_root, write_table
 
 
 def _stored(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
@@ -236,11 +236,18 @@ def review_product_links(spark: SparkSession, raw_dir: str) -> DataFrame:
                    "gold", "review_product_links")
 
 
+def gold_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rows kept out of the dimensions and facts by the current load, with their reasons."""
+    return stored_table(spark, _run_root(spark, raw_dir), "gold", "gold_rejects", "quality").select(
+        "table_name", "row_id", "reasons")
+
+
 def sales_rejects(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Items kept out of the sales fact by the current load, with their reasons."""
+    """Items that the current load kept out of the sales fact for a missing value."""
     rejects = stored_table(spark, _run_root(spark, raw_dir), "gold", "gold_rejects", "quality")
+    missing = F.array_remove("reasons", "order_id").alias("reasons")
     return (rejects.filter(F.col("table_name") == "fact_sales")
-            .select("order_id", "order_item_id", "reasons"))
+            .select(F.col("row_id").alias("order_id"), "order_item_id", missing).filter(F.size("reasons") > 0))
 
 
 # ---------------------------------------------------------------- checks and profiles
@@ -378,6 +385,20 @@ def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.customer_cohorts(_silver(spark, raw_dir))
 
 
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dated versions of each person's place, stored as a gold table."""
+    return _stored(spark, reports.customer_address_history(_silver(spark, raw_dir)), "gold", "customer_address_history")
+
+
+def shipment_distances(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distance, freight and days of each seller's part of an order, stored as a gold table."""
+    root = _run_root(spark, raw_dir)
+    sellers = stored_table(spark, root, "bronze", "sellers")
+    distances = reports.shipment_distances(stored_layer(spark, root, "silver"), sellers,
+                                           keeper(new_run_dir(spark, "shipment_distances")))
+    return _stored(spark, distances, "gold", "shipment_distances")
+
+
 def approx_buyers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.approx_buyers_by_state(_gold(spark, raw_dir))
 

@@ -24,7 +24,7 @@ from emporium.plans.quality import check_foreign_keys, check_primary_keys
 from emporium.plans.silver import silver_tables
 from emporium.plans.warehouse import SILVER_TABLES, completed_tables, mark_complete, stored_layer
 from emporium.sources.raw import EXPORT_NAMES, read_raw_tables
-from emporium.sources.store import exists, read_table, write_table
+from emporium.sources.store import exists, keeper, read_table, write_table
 
 LAYERS = ["bronze", "silver", "gold"]
 AUDIT_SCHEMA = T.StructType([
@@ -34,7 +34,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()), T.StructField("recorded_at", T.TimestampNTZType()),
 ])
 # Raise this when the rules of a layer change: loads made by earlier rules are then not current any more.
-RULES_VERSION = 2
+RULES_VERSION = 3
 STARTED_SCHEMA = "run_id string, started_at timestamp_ntz, fingerprint string"
 COUNTS_SCHEMA = "layer string, table_name string, rows bigint"
 PUBLISHED_SCHEMA = ("run_id string, root string, published_at timestamp_ntz, raw_dir string, "
@@ -93,7 +93,7 @@ def load_gold(spark: SparkSession, silver: dict[str, DataFrame], root: str,
               audit: LoadAudit, strict: bool = False) -> dict[str, int]:
     """Write the ten gold tables with every repair applied, the rejects, and the
     primary and foreign key reports."""
-    model = build_gold(silver)
+    model = build_gold(silver, keep=keeper(root))
     counts = {}
     for name in LOAD_ORDER:
         counts[name] = audit.write(model.tables[name], root, "gold", name)

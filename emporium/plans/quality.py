@@ -144,26 +144,3 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [profile_table(df, name) for name, df in tables.items()])
 
-
-@dataclass(frozen=True)
-class Contract:
-    """Columns that must not be NULL and text columns with a maximum width."""
-    not_null: Sequence[str] = ()
-    widths: dict | None = None
-
-
-def check_contract(df: DataFrame, contract: Contract, strict: bool = False
-                   ) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those meeting the contract and those breaking it, the latter
-    with the sorted reasons ('<col> is null', '<col> too long')."""
-    reasons = [F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in contract.not_null]
-    reasons += [F.when(F.length(c) > w, F.lit(f"{c} too long"))
-                for c, w in (contract.widths or {}).items()]
-    if not reasons:
-        return df, df.limit(0).withColumn("reasons", F.array().cast("array<string>"))
-    tagged = df.withColumn("reasons", F.array_sort(F.array_compact(F.array(*reasons))))
-    valid = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    rejected = tagged.filter(F.size("reasons") > 0)
-    if strict:
-        raise_if_any(rejected, "contract violations")
-    return valid, rejected

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from emporium.functions.dates import date_key
 from emporium.functions.parse import int_div
 from emporium.operators.ranking import previous_in_group, running_totals, top_rows, value_ranks
-from emporium.plans.gold import review_product_links
+from emporium.plans.gold import reviewed_product_keys
 
 
 def _ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
@@ -64,11 +64,6 @@ def _product_revenue(gold: dict[str, DataFrame]) -> DataFrame:
     return per_key.join(gold["dim_product"], "product_key")
 
 
-def _review_links(gold: dict[str, DataFrame]) -> DataFrame:
-    return review_product_links(gold["fact_order_reviews"], gold["fact_sales"],
-                                gold["dim_product"])
-
-
 def _product_scores(gold: dict[str, DataFrame], link: str) -> DataFrame:
     """Score sum and count per product key.
 
@@ -76,7 +71,7 @@ def _product_scores(gold: dict[str, DataFrame], link: str) -> DataFrame:
     its order (or the unknown product if the order sold nothing). link='review_fact'
     uses the review fact's own product key, which is always the unknown member."""
     if link == "order":
-        scored = _review_links(gold).filter(F.col("product_id").isNotNull())
+        scored = reviewed_product_keys(gold["fact_order_reviews"], gold["fact_sales"]).filter("product_key != 0")
     elif link == "review_fact":
         scored = gold["fact_order_reviews"]
     else:

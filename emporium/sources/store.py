@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,15 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return spark.read.parquet(table_path(root, layer, name))
 
 
+def keeper(root: str) -> Callable[[str, DataFrame], DataFrame]:
+    """A function that stores an intermediate result under `root` by name and returns the stored copy."""
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        path = table_path(root, "intermediate", name)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    return keep
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a readable Parquet table is stored at `path`."""
     try:

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from emporium.operators.keys import remap_orphans, sentinel_to_null, with_surrogate_key
+from emporium.operators.keys import attach_key, key_lookup, remap_orphans, sentinel_to_null, with_surrogate_key
+from emporium.sources.store import keeper
 
 from helpers import customer, item, layers, order, product
 
@@ -48,7 +49,7 @@ def test_sales_fact_keys_lookups_and_rejects(spark):
     types = {r.payment_key: r.payment_type for r in gold.tables["dim_payment_type"].collect()}
     assert types[s[("o1", 1)].payment_key] == "boleto"
     assert s[("o2", 1)].payment_key is None
-    rejects = {(r.order_id, r.order_item_id): r.reasons for r in
+    rejects = {(r.row_id, r.order_item_id): r.reasons for r in
                gold.rejects.filter(F.col("table_name") == "fact_sales").collect()}
     assert rejects == {("o3", 1): ["purchase_time"], ("o1", 3): ["price"]}
 
@@ -114,9 +115,9 @@ def test_missing_cities_are_recovered_under_zip_zero_and_linked(spark):
     geo = gold.tables["dim_geolocation"].collect()
     pairs = sorted(((r.geolocation_zip_code_prefix, r.geolocation_city or "",
                      r.geolocation_state) for r in geo))
-    assert pairs == [(0, "", "rj"), (0, "", "rj"), (0, "depot", "rj"), (0, "nova", "zz"),
+    assert pairs == [(0, "", "rj"), (0, "depot", "rj"), (0, "nova", "zz"),
                      (1000, "rio", "rj")]
-    assert len({r.geolocation_key for r in geo}) == 5
+    assert len({r.geolocation_key for r in geo}) == 4
     cust = by(gold.tables["dim_customer"].collect(), "customer_id")
     nova = [r.geolocation_key for r in geo if r.geolocation_city == "nova"][0]
     assert cust["c1"].geolocation_key == cust["c2"].geolocation_key == nova
@@ -154,3 +155,46 @@ def test_remap_orphans_and_sentinels(spark):
     assert out == {1: 5, 2: -1, 3: None}
     zero = spark.createDataFrame([(0,), (20180101,)], "d int")
     assert [r.d for r in sentinel_to_null(zero, ["d"]).collect()] == [None, 20180101]
+
+
+def test_long_texts_and_missing_values_go_to_the_rejects(spark):
+    _, _, _, gold = layers(
+        spark, orders=[order("o1", customer="c1"), order("o2", customer="c2", status="s" * 21)],
+        order_items=[item("o1", 1, "p1", freight="-1.00"), item("o2", 1, "p1")], products=[product("p1")],
+        customers=[customer("c1", "u1", city="x" * 101), customer("c2", "u2")],
+        sellers=[{"seller_id": "s" * 51, "seller_city": "x", "seller_state": "y" * 51}])
+    rejects = sorted((r.table_name, r.row_id, r.reasons) for r in gold.rejects.collect())
+    assert rejects == [("dim_customer", "c1", ["customer_city"]),
+                       ("dim_seller", "s" * 51, ["seller_id", "seller_state"]),
+                       ("fact_geolocation", "o1", ["total_freight_value"]),
+                       ("fact_order_header", "o2", ["order_status"]), ("fact_sales", "o1", ["freight_value"])]
+    assert [r.customer_id for r in gold.tables["dim_customer"].collect()] == ["c2"]
+    assert [r.order_id for r in gold.tables["fact_order_header"].collect()] == ["o1"]
+
+
+def test_frequent_keys_are_split_in_the_facts_of_a_load(spark, tmp_path):
+    """Half of all items share a seller and a product. With nothing broadcast, each of their joins is split."""
+    n = 40_000
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.shuffle.partitions": "16",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    key = lambda name: F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit(name), F.col("id") % 500))
+    items = spark.range(n).select(F.concat(F.lit("o"), "id").alias("order_id"), key("p").alias("product_id"),
+                                  key("s").alias("seller_id"), F.rand(1).alias("price"))
+    keep = keeper(str(tmp_path))
+    stored = keep("items", items.repartition(8))
+    lookups = [keep(f"{k}_keys", key_lookup(stored.select(f"{k}_id", F.xxhash64(f"{k}_id").alias(f"{k}_key")),
+                                            [f"{k}_id"], f"{k}_key")) for k in ("product", "seller")]
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for lookup, k in zip(lookups, ("product", "seller")):
+            keyed = attach_key(stored, lookup, [f"{k}_id"], f"{k}_key")
+            assert keyed.filter(f"{k}_key != 0").count() == n
+            keyed.collect()
+            assert "skew=true" in keyed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from emporium.plans.quality import (Contract, IntegrityError, check_contract,
+from emporium.operators.contracts import Contract, check_contract
+from emporium.plans.quality import (IntegrityError,
                                     check_foreign_keys, check_primary_keys, key_violations,
                                     profile_tables)
 
@@ -51,7 +52,6 @@ def test_profile_counts_nulls_not_blanks(spark):
 
 def test_contract_splits_valid_and_rejected_rows(spark):
     df = spark.createDataFrame([("ok", "rio"), (None, "rio"), ("x", "a" * 101)], "id string, city string")
-    valid, rejected = check_contract(df, Contract(not_null=["id"], widths={"city": 100}))
+    valid, rejected = check_contract(df, Contract({"account": "id"}, {"city": 100}))
     assert [r.id for r in valid.collect()] == ["ok"]
-    assert sorted(tuple(r.reasons) for r in rejected.collect()) == [("city too long",),
-                                                                    ("id is null",)]
+    assert sorted(tuple(r.reasons) for r in rejected.collect()) == [("account",), ("city",)]

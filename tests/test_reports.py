@@ -55,3 +55,35 @@ def test_customer_cohorts(spark):
     january, march = dt.date(2018, 1, 1), dt.date(2018, 3, 1)
     assert [tuple(r) for r in reports.customer_cohorts(silver).collect()] == [
         (january, 0, 2, 100.0), (january, 1, 1, 50.0), (march, 0, 1, 100.0)]
+
+
+def test_customer_address_history(spark):
+    """One person moves away and back; two orders at one time count as the greater id."""
+    _, _, silver, _ = layers(
+        spark, customers=[customer("c1", "u1"), customer("c2", "u1", "sao paulo", "sp"), customer("c3", "u2", None, None)],
+        orders=[order("a", "2018-01-01 10:00:00", "c1"), order("b", "2018-01-05 10:00:00", "c1"),
+                order("c", "2018-02-01 10:00:00", "c2"), order("d", "2018-02-01 10:00:00", "c1"),
+                order("e", "2018-03-01 10:00:00", "c2"), order("f", "2018-04-01 10:00:00", "c1"),
+                order("g", "2018-01-01 00:00:00", "c3"), order("h", "2018-01-02 00:00:00", "c3"),
+                order("i", "2018-01-02 00:00:00", "unknown"), order("j", "no date", "c1")])
+    day = lambda month, d, hour=10: dt.datetime(2018, month, d, hour)
+    got = sorted(tuple(r) for r in reports.customer_address_history(silver).collect())
+    assert got == [("u1", "rio", "rj", day(1, 1), day(3, 1), False), ("u1", "rio", "rj", day(4, 1), None, True),
+                   ("u1", "sao paulo", "sp", day(3, 1), day(4, 1), False), ("u2", None, None, day(1, 1, 0), None, True)]
+
+
+def test_shipment_distances(spark):
+    """One degree along the equator is 111.19 km; an unknown seller or zip has no distance."""
+    place = lambda z, lng: {"geolocation_zip_code_prefix": z, "geolocation_lat": "0.0", "geolocation_lng": lng,
+                            "geolocation_city": "y", "geolocation_state": "rj"}
+    seller = lambda k, z: {"seller_id": k, "seller_zip_code_prefix": z}
+    _, bronze, silver, _ = layers(
+        spark, geolocation=[place("01000", "10.0"), place("02000", "11.0")], customers=[customer("ca", "u1")],
+        sellers=[seller("s1", "02000"), seller("s2", "01000"), seller("s3", "09999")], orders=[order("a")],
+        order_items=[item("a", 1, "p", freight="1.00"), item("a", 2, "p", freight="2.50"), item("a", 3, "p", seller="s2"),
+                     item("a", 4, "p", freight="-1.00", seller="s3"), item("a", 5, "p", seller="s4"), item("x", 1, "p")])
+    got = {r.seller_id: r for r in reports.shipment_distances(silver, bronze["sellers"]).collect()}
+    assert {k: r.distance_km and round(r.distance_km, 2) for k, r in got.items()} == {
+        "s1": 111.19, "s2": 0.0, "s3": None, "s4": None}
+    assert got["s1"].freight_value == Decimal("3.50") and got["s3"].freight_value is None
+    assert got["s1"].delivery_time_days is None
