@@ -26,15 +26,18 @@ FEATURES = ["length", "digits", "capitals", "changes", "covered", "named", "assi
 
 def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """`doc_id`, `path`, `word` (its number in the text, from 0), `before` (the two words before it and what
-    precedes it in its own word) and `candidate`. Null and empty texts have none."""
+    precedes it in its own word) and `candidate`. A word may hold several. Null and empty texts have none."""
     words = F.split(F.trim(F.regexp_replace(F.col(text), r"[\x00-\x20]+", " ")), " ")
 
     def of_word(w: Column, x: Column, i: Column) -> Column:
-        return F.when((F.length(x) >= 16) & x.rlike(RUN), F.struct(
-            i.alias("word"), F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1), F.regexp_extract(x, f"^(.*?){RUN}", 1))
-            .alias("before"), F.regexp_extract(x, f"({RUN})", 1).alias("candidate")))
-
-    found = let(words, lambda w: F.filter(F.transform(w, lambda x, i: of_word(w, x, i)), lambda f: f.isNotNull()))
+        between = F.split(x, RUN)  # what stands before each run
+        return F.when((F.length(x) >= 16) & x.rlike(RUN), F.transform(
+            F.regexp_extract_all(x, F.lit(RUN), F.lit(0)), lambda run, k: F.struct(
+                i.alias("word"), F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1), F.get(between, k)).alias("before"),
+                run.alias("candidate"))))
+
+    found = let(words, lambda w: F.flatten(F.filter(F.transform(w, lambda x, i: of_word(w, x, i)),
+                                                    lambda f: f.isNotNull())))
     return (docs.select(F.col(doc_id).alias("doc_id"), F.col(path).cast("string").alias("path"),
                         F.explode(found).alias("f")).select("doc_id", "path", "f.*"))
 
