@@ -7,18 +7,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: a fixed time zone (all times are wall-clock
-# timestamp_ntz, but date parts of zoned values must not drift), adaptive
-# execution for runtime broadcast, skew splitting and partition coalescing, and
-# the RocksDB state store, which keeps streaming state (the de-duplication of
-# arriving items grows with the data) on local disk instead of the JVM heap.
+# timestamp_ntz, but date parts of zoned values must not drift), and adaptive
+# execution for runtime broadcast, skew splitting and partition coalescing.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
