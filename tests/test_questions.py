@@ -152,3 +152,32 @@ def test_mtd_compares_with_the_clamped_day_a_month_earlier(spark):
     assert rows["2018-03-31"].mtd_growth_percentage == 200.0
     assert rows["2018-01-01"].previous_month_mtd is None
     assert rows["2018-03-01"].daily_revenue == 0.0
+
+
+def test_ten_questions_about_three_orders(spark):
+    """Two accounts of one person bought in rio, once cancelled; a third account has no city."""
+    paid = lambda k, n, kind: {"order_id": k, "payment_sequential": str(n), "payment_type": kind,
+                               "payment_installments": "1", "payment_value": "1.00"}
+    gold = gold_of(
+        spark, customers=[customer("c1", "u1"), customer("c2", "u1", " Rio", "SP"), customer("c3", "u2", None, "sp")],
+        orders=[order("o1", customer="c1"), order("o2", "2018-03-10 11:59:00", "c2", " Canceled"), order("o3", customer="c3")],
+        products=[product("p1", "toys"), product("p2", None)],
+        order_items=[item("o1", 1, "p1", "10.00", "1.00"), item("o1", 2, "p2", "20.00", "3.00"),
+                     item("o2", 1, "p1", "30.00", "5.00"), item("o3", 1, "p2", "40.00", "7.00")],
+        order_payments=[paid("o1", 2, "boleto"), paid("o1", 1, "voucher"), paid("o2", 1, "Credit_Card")])
+    expected = {
+        Q.customers_by_state: [("rj", 1), ("sp", 1)],
+        Q.top_categories: [("Uncategorized", 60.0), ("toys", 40.0)],
+        Q.payment_method_usage: [("credit_card", 1, 30.0), ("voucher", 2, 30.0)],
+        Q.shipping_cost_by_state: [("rj", 2.0), ("sp", 5.0)],
+        Q.customer_loyalty: [("One-time Buyer", 1), ("Repeat Customer", 1)],
+        Q.cancellations_by_payment: [("credit_card", 1)],
+        Q.orders_by_hour: [(10, 2), (11, 1)],
+        Q.average_ticket: [(100 / 3,)],
+        Q.top_cities: [("rio", 60.0)],
+        Q.sales_by_state: [("rj", 30.0, 1, 50.0), ("sp", 30.0, 1, 50.0)],
+    }
+    for question, rows in expected.items():
+        got = sorted(tuple(r) for r in question(gold).collect())
+        assert [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in got] == [
+            tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows], question.__name__
