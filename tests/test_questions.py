@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from emporium.plans import jobs
 from emporium.plans import questions as Q
 
+from conftest import assert_same_rows
 from helpers import customer, item, layers, order, product
 
 
@@ -181,3 +183,46 @@ def test_ten_questions_about_three_orders(spark):
         got = sorted(tuple(r) for r in question(gold).collect())
         assert [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in got] == [
             tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows], question.__name__
+
+
+def test_seven_questions_about_deliveries_and_returning_buyers(spark):
+    """One person buys in March 2017 (delivered late), a year later (on time), and five days after that."""
+    sent = lambda day: dict(order_approved_at=f"{day} 11:00:00", order_delivered_carrier_date=f"{day} 12:00:00")
+    reviewed = lambda k, n, score: {"review_id": f"r{n}", "order_id": k, "review_score": score}
+    paid = lambda k, n, value: {"order_id": k, "payment_sequential": n, "payment_type": "credit_card",
+                                "payment_installments": "2", "payment_value": value}
+    _, _, silver, model = layers(
+        spark, customers=[customer("c1", "u1"), customer("c2", "u1")],
+        geolocation=[{"geolocation_zip_code_prefix": "01000", "geolocation_lat": "1.0", "geolocation_lng": "2.0",
+                      "geolocation_city": "rio", "geolocation_state": "rj"}],
+        sellers=[{"seller_id": s, "seller_city": "rio", "seller_state": "rj"} for s in ("s1", "s2")],
+        products=[product("p1", "toys"), product("p2", "art")],
+        orders=[order("o1", "2017-03-10 10:00:00", "c1", estimate="2017-03-12 00:00:00", **sent("2017-03-10"),
+                      order_delivered_customer_date="2017-03-14 09:00:00"),
+                order("o2", "2018-03-10 10:00:00", "c2", **sent("2018-03-10"),
+                      order_delivered_customer_date="2018-03-12 09:00:00"),
+                order("o3", "2018-03-15 10:00:00", "c1")],
+        order_items=[item("o1", 1, "p1", "100.00", "10.00"), item("o2", 1, "p1", "150.00", "20.00"),
+                     item("o2", 2, "p2", "50.00", "5.00", "s2"), item("o3", 1, "p2", "50.00", "10.00", "s2")],
+        order_reviews=[reviewed("o1", 1, "1"), reviewed("o1", 2, "4"), reviewed("o2", 3, "5"), reviewed("o3", 4, "2")],
+        order_payments=[paid("o1", "1", "60.00"), paid("o1", "2", "50.00"), paid("o2", "1", "-1.00")])
+    gold = model.tables
+    expected = [
+        (Q.freight_ratio(gold), [("art", 7.5, 50.0, 15.0), ("toys", 15.0, 125.0, 12.0)]),
+        (Q.revenue_growth_yoy(gold), [(2017, 3, 100.0, None, None), (2018, 3, 250.0, 100.0, 150.0)]),
+        (Q.delivery_performance(gold), [("rj", 3, 2, 3.0, 15.0)]),
+        (Q.late_delivery_reviews(gold), [("late", 2, 2.5, 50.0), ("not delivered", 1, 2.0, 100.0),
+                                         ("on time", 1, 5.0, 0.0)]),
+        (Q.seller_performance(gold), [("s1", 2, 250.0, 2, 50.0, 10 / 3), ("s2", 2, 100.0, 2, 0.0, 3.5)]),
+        (Q.payment_installments_profile(silver["order_payments"]), [("credit_card", 2, 3, 2, 110.0, 55.0)]),
+        (Q.repeat_purchase_interval(gold), [("rj", 2, 185.0, 185.0)]),
+    ]
+    for answer, rows in expected:
+        assert_same_rows(answer.collect(), rows, str(answer.columns))
+
+
+def test_dashboard_pages_hold_their_measures(spark, medium_dir):
+    pages = {r.page: r.rows for r in jobs.dashboard_refresh(spark, medium_dir).collect()}
+    assert pages.keys() == Q.DASHBOARD_MEASURES.keys()
+    assert pages["executive_kpis"] == 1
+    assert pages["revenue_mtd"] == jobs.dim_time(spark, medium_dir).count()
