@@ -2,8 +2,8 @@
 
 Lines are normalised (case, digits and white space) and hashed. For every host, the distinct
 documents that hold a line are counted; copies of one text count once. Lines above the host's
-limit are navigation, notices and the like: they are removed, and a document that they made up
-is rejected.
+limit are navigation, notices and the like: they are cut from the texts, and a document that
+they made up is rejected.
 
 Only DataFrame functions are used.
 """
@@ -72,13 +72,13 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines with a word of (id, host, text): their document's hash, number, hash and word count."""
+    """The lines with a word of (host, text): their document's hash, their number in it and their own hash."""
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), r"[0-9]+", "0"), SPACE, " "))
     return (docs.filter("length(text) > 0")
-                .select("id", "host", F.xxhash64("text").alias("doc"),
+                .select("host", F.xxhash64("text").alias("doc"),
                         F.posexplode(F.split("text", "\n")).alias("at", "line"))
-                .select("id", "host", "doc", "at", F.xxhash64(plain).alias("hash"),
-                        F.regexp_count("line", F.lit(WORD)).alias("n")).filter("n > 0"))
+                .filter(F.col("line").rlike(WORD))
+                .select("host", "doc", "at", F.xxhash64(plain).alias("hash")))
 
 
 def frequent_lines(docs: DataFrame, min_docs: int = MIN_LINE_DOCS, max_share: float = MAX_LINE_SHARE) -> DataFrame:
@@ -92,23 +92,43 @@ def frequent_lines(docs: DataFrame, min_docs: int = MIN_LINE_DOCS, max_share: fl
                   .select("host", "hash"))
 
 
-def apply_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """One row per row of `docs`: `doc_id`, the measures, `base_failed` (too short, or too much of it
-    repeats), `frequent_words` (words in lines that are frequent on its host) and `kept`.
+def cut_frequent_lines(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """`docs` with the lines that are frequent on their host cut from `text`.
 
-    Documents without a host share one. Rows with equal id and text count as one document, and all of
-    them are returned. Other columns are ignored."""
-    own = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                      F.col(text).alias("text"))
+    Documents without a host share one. All rows and columns are kept; a text that held nothing else
+    is left empty."""
+    place = F.coalesce(F.col(host).cast("string"), F.lit(""))
+    own = docs.select(place.alias("host"), F.col(text).alias("text"))
     frequent = stored(frequent_lines(own))
-    key = F.xxhash64(F.col("id").cast("string"), F.col("doc")).alias("key")
-    removed = stored(lookup_join(_lines(own), frequent, ["host", "hash"], "left_semi")
-                     .select(key, "at", "n").distinct().groupBy("key").agg(F.sum("n").alias("frequent_words")))
-    measured = with_measures(own.withColumn("key", F.xxhash64(F.col("id").cast("string"), F.xxhash64("text")))).drop("text")
-    out = lookup_join(measured, removed, ["key"], "left").withColumn(
-        "frequent_words", F.coalesce("frequent_words", F.lit(0)))
+    cuts = stored(lookup_join(_lines(own), frequent, ["host", "hash"], "left_semi")
+                  .groupBy(F.xxhash64("host", "doc").alias("__key"))
+                  .agg(F.array_sort(F.collect_set("at")).alias("__cuts")))
+
+    def between(lines: Column) -> Column:
+        edges = F.concat(F.array(F.lit(-1)), F.col("__cuts"), F.array(F.size(lines)))
+        return let(edges, lambda e: F.flatten(F.transform(
+            F.sequence(F.lit(0), F.size("__cuts")),
+            lambda k: F.slice(lines, F.get(e, k) + 2, F.get(e, k + 1) - F.get(e, k) - 1))))
+
+    left = F.array_join(let(F.split(text, "\n"), between), "\n")
+    return (lookup_join(docs.withColumn("__key", F.xxhash64(place, F.xxhash64(text))), cuts, ["__key"], "left",
+                        F.size("__cuts"))
+            .withColumn(text, F.when(F.col("__cuts").isNull(), F.col(text)).otherwise(left))
+            .select(*docs.columns))
+
+
+def apply_rules(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
+    """One row per row of `docs`: `doc_id`, the measures, `base_failed` (too short, or too much of it
+    repeats), `frequent_words` (words in lines that are frequent on its host), `kept`, and `text` without
+    those lines.
+
+    The measures are of the text as given; `kept` also asks that enough of its words are left. Rows with
+    equal text count as one document of their host, and all of them are returned. Other columns are ignored."""
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("host"), F.col(text).alias("text"))
+    out = cut_frequent_lines(with_measures(own), host="host").withColumn(
+        "n_left", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    depleted = F.col("n_words") - F.col("frequent_words") < MIN_LEFT * F.col("n_words")
-    return out.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                      "n_repeat_words", failed.alias("base_failed"), "frequent_words",
-                      (~failed & ~depleted).alias("kept"))
+    depleted = F.col("n_left") < MIN_LEFT * F.col("n_words")
+    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                      failed.alias("base_failed"), (F.col("n_words") - F.col("n_left")).alias("frequent_words"),
+                      (~failed & ~depleted).alias("kept"), "text")

@@ -65,4 +65,4 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
-    return line_rules.apply_rules(table(spark, folder, "documents")).drop("frequent_words")
+    return line_rules.apply_rules(table(spark, folder, "documents")).drop("frequent_words", "text")

@@ -41,5 +41,16 @@ def test_documents_made_up_of_the_hosts_frequent_lines_are_rejected(spark):
     assert [i for i, k in kept.items() if not k] == [100]
 
 
+def test_frequent_lines_are_cut_from_the_texts(spark):
+    own = [" ".join(f"{chr(97 + k)}{chr(97 + j)}" for j in range(20)) for k in range(25)]
+    texts = [f"Menu {k}\n{own[k]}\n\n{own[k][::-1]}\n menu  0\nMENU 1" for k in range(25)]
+    rows = [(k, t, "a") for k, t in enumerate(texts)] + [(0, texts[0], "a"), (0, texts[0], "b"), (50, "menu 5", "a"),
+                                                         (51, None, "a"), (52, "", None)]
+    got = apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    left = [(k, f"{own[k]}\n\n{own[k][::-1]}", 6) for k in range(25)]
+    assert Counter(map(tuple, got.select("doc_id", "text", "frequent_words").collect())) == Counter(
+        [*left, left[0], (0, texts[0], 0), (50, "", 2), (51, None, 0), (52, "", 0)])
+
+
 def test_empty_table(spark):
     assert apply_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
