@@ -1,9 +1,9 @@
 """Quality rules: simple measures of each text, and lines that a host repeats on many pages.
 
 Lines are normalised (case, digits and white space) and hashed. For every host, the distinct
-documents that hold a line are counted; copies of one text count once. Lines above the host's
-limit are navigation, notices and the like: they are cut from the texts, and a document that
-they made up is rejected.
+documents that hold a line are counted; copies of one text count once. Lines above the limit are
+navigation, notices and the like: they are cut from the texts, and a document that loses more
+than half of its words is rejected.
 
 Only DataFrame functions are used.
 """
@@ -20,9 +20,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 10            # fewer words are no document
 MAX_REPEATED_PERCENT = 20  # of words in repeated windows
 REPEAT_WINDOW = 5
-MIN_LINE_DOCS = 20        # a line in fewer distinct documents of a host is never frequent
-MAX_LINE_SHARE = 0.1      # of the host's distinct documents
-MIN_LEFT = 0.1            # share of its words that a document must keep
+MAX_LINE_DOCS = 19        # a line in more distinct documents of a host is frequent, however large the host
+MIN_LEFT = 0.5            # share of its words that a document must keep
 
 
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -81,15 +80,10 @@ def _lines(docs: DataFrame) -> DataFrame:
                 .select("host", "doc", "at", F.xxhash64(plain).alias("hash")))
 
 
-def frequent_lines(docs: DataFrame, min_docs: int = MIN_LINE_DOCS, max_share: float = MAX_LINE_SHARE) -> DataFrame:
-    """`host` and `hash` of the lines that stand in more than `max_share` of the host's distinct documents,
-    and in at least `min_docs`."""
+def frequent_lines(docs: DataFrame, max_docs: int = MAX_LINE_DOCS) -> DataFrame:
+    """`host` and `hash` of the lines that stand in more than `max_docs` of the host's distinct documents."""
     held = _lines(docs).groupBy("host", "hash", "doc").agg(F.lit(1).alias("one"))
-    counts = held.groupBy("host", "hash").count().filter(F.col("count") >= min_docs)
-    size = (docs.filter("length(text) > 0").select("host", F.xxhash64("text").alias("doc")).distinct()
-                .groupBy("host").agg(F.count("*").alias("n_docs")))
-    return (counts.join(size, "host").filter(F.col("count") > max_share * F.col("n_docs"))
-                  .select("host", "hash"))
+    return held.groupBy("host", "hash").count().filter(F.col("count") > max_docs).select("host", "hash")
 
 
 def cut_frequent_lines(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:

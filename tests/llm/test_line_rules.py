@@ -52,5 +52,14 @@ def test_frequent_lines_are_cut_from_the_texts(spark):
         [*left, left[0], (0, texts[0], 0), (50, "", 2), (51, None, 0), (52, "", 0)])
 
 
+def test_the_limit_does_not_rise_with_the_host(spark):
+    notice = "all rights reserved by the owners of this page"
+    rows = [(k, f"{notice}\nstory {'abcdefghij'[k % 10]} {chr(1000 + k)} told here", "hot") for k in range(30)]
+    rows += [(k, " ".join(chr(1000 + k + j) for j in range(12)), "hot") for k in range(30, 3000)]
+    rows += [(5000 + k, rows[k][1], "small") for k in range(19)]
+    got = apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r["doc_id"] for r in got.filter("not kept").collect()) == list(range(30))
+
+
 def test_empty_table(spark):
     assert apply_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
