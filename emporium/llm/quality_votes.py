@@ -1,16 +1,18 @@
 """Quality classifier: similarity-weighted votes of the nearest labelled documents.
 
-A document becomes a vector of character-shape pairs (which kind of character follows which)
-and of words that repeat the word before them. The vectors of a bounded sample of labelled
-documents are weighted by rarity and reduced by a truncated singular value decomposition: the
-latent-semantic space. Sample and space are small and broadcast; every document's cosine to
-every labelled vector is computed in blocks, and its nearest neighbours vote by similarity.
+A document becomes a vector of two parts. Its wording is counted as hashed words and runs of four
+characters; its form as character-shape pairs (which kind of character follows which) and words
+that repeat the word before them. Over a bounded sample of labelled documents, each part is weighted
+by rarity and reduced by a truncated singular value decomposition to a latent space. Sample and
+spaces are small and broadcast; every document's cosine to every labelled vector is computed in
+blocks, and its nearest neighbours vote by similarity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,7 @@ MAX_LABELLED = 4000   # labelled documents that the classifier is fitted on, at
 DIMENSIONS = 32
 NEIGHBOURS = 15
 BLOCK = 512           # documents compared with all labelled vectors at once
+WORDING = 0.5         # length of a vector's part for wording, against 1 for form
 ACCEPT = 0.3          # score from which a document counts as good
 
 # Kinds of bytes: lower case, upper case, digits, beyond ASCII, line break, other white space, and each
@@ -34,22 +37,34 @@ for _chars, _kind in ((range(97, 123), 0), (range(65, 91), 1), (range(48, 58), 2
                       ((10,), 4), ((9, 11, 12, 13, 32), 5)):
     _KIND[list(_chars)] = _kind
 _KIND[[ord(c) for c in _MARKS]] = 6 + np.arange(len(_MARKS))
-TERMS = _KINDS * _KINDS + 1
+FORMS = _KINDS * _KINDS + 1
+WORD_TERMS = 4096     # buckets of hashed words, and as many of hashed character runs
+TERMS = FORMS + 2 * WORD_TERMS
+_PLAIN = bytes(32 if chr(b) in _MARKS else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _REPEAT_WEIGHT = 4.0  # one term stands against all shape pairs
 
 
 def term_vector(text: str | None) -> np.ndarray:
-    """Square roots of the shares of each shape pair and, last, of repeated words; zero for no words."""
+    """Square roots of the shares of each shape pair, of repeated words, of each bucket of words and of each
+    bucket of character runs; zero for no words. Case of ASCII letters and marks around words don't count
+    in the last two."""
     raw = (text or "").encode("utf-8", "replace")
     words = raw.split()
     out = np.zeros(TERMS, np.float32)
     if not words:
         return out
     kinds = _KIND[np.frombuffer(raw, np.uint8)]
-    pairs = np.bincount(kinds[:-1] * _KINDS + kinds[1:], minlength=TERMS - 1)
-    out[:-1] = np.sqrt(pairs / max(1, len(raw) - 1))
+    pairs = np.bincount(kinds[:-1] * _KINDS + kinds[1:], minlength=FORMS - 1)
+    out[:FORMS - 1] = np.sqrt(pairs / max(1, len(raw) - 1))
     again = sum(map(bytes.__eq__, words, words[1:]))
-    out[-1] = _REPEAT_WEIGHT * np.sqrt(again / len(words))
+    out[FORMS - 1] = _REPEAT_WEIGHT * np.sqrt(again / len(words))
+    plain = raw.translate(_PLAIN).split()
+    if plain:
+        hashes = np.fromiter(map(crc32, plain), np.int64, len(plain))
+        out[FORMS:FORMS + WORD_TERMS] = np.sqrt(np.bincount(hashes % WORD_TERMS, minlength=WORD_TERMS) / len(plain))
+        c = np.frombuffer(b" " + b" ".join(plain) + b"   ", np.uint8).astype(np.uint32)
+        runs = (c[:-3] | c[1:-2] << 8 | c[2:-1] << 16 | c[3:] << 24) * np.uint32(2654435761) >> np.uint32(20)
+        out[FORMS + WORD_TERMS:] = np.sqrt(np.bincount(runs, minlength=WORD_TERMS) / len(runs))
     return out
 
 
@@ -58,11 +73,17 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return np.divide(rows, size, out=np.zeros_like(rows), where=size > 0)
 
 
+def place(terms: np.ndarray, form: np.ndarray, wording: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 in both spaces."""
+    return _unit(np.hstack([_unit(terms[:, :FORMS] @ form), WORDING * _unit(terms[:, FORMS:] @ wording)]))
+
+
 @dataclass(frozen=True)
 class Neighbourhood:
-    """A latent space and the labelled vectors in it."""
-    space: np.ndarray    # terms x dimensions, rarity included
-    vectors: np.ndarray  # labelled documents x dimensions, of length 1
+    """The latent spaces of form and wording, and the labelled vectors in them."""
+    form: np.ndarray     # terms x dimensions, rarity included
+    wording: np.ndarray
+    vectors: np.ndarray  # labelled documents x dimensions of both, of length 1
     labels: np.ndarray
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
@@ -70,7 +91,7 @@ class Neighbourhood:
         out = np.zeros(len(texts))
         for k in range(0, len(texts), BLOCK):
             terms = np.stack([term_vector(t) for t in texts[k:k + BLOCK]])
-            near = _unit(terms @ self.space) @ self.vectors.T
+            near = place(terms, self.form, self.wording) @ self.vectors.T
             n = min(NEIGHBOURS, near.shape[1])
             best = np.argpartition(-near, n - 1, axis=1)[:, :n]
             weight = np.maximum(np.take_along_axis(near, best, axis=1), 0) ** 8
@@ -80,11 +101,21 @@ class Neighbourhood:
         return np.clip(out, 0, 1)
 
 
+def latent_space(terms: np.ndarray) -> np.ndarray:
+    """Terms x dimensions: rarity weights times the leading right singular vectors, found by subspace iteration."""
+    rarity = (np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 1).astype(np.float32)
+    weighted = terms * rarity
+    size = min(2 * DIMENSIONS, *weighted.shape)
+    axes = np.random.default_rng(7).standard_normal((weighted.shape[1], size)).astype(np.float32)
+    for _ in range(8):
+        axes, _ = np.linalg.qr(weighted.T @ (weighted @ axes))
+    _, _, turn = np.linalg.svd(weighted @ axes, full_matrices=False)
+    return (rarity[:, None] * (axes @ turn[:DIMENSIONS].T)).astype(np.float32)
+
+
 def fit_space(terms: np.ndarray, labels: np.ndarray) -> Neighbourhood:
-    rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 1
-    _, _, axes = np.linalg.svd(terms * rarity, full_matrices=False)
-    space = (rarity[:, None] * axes[:DIMENSIONS].T).astype(np.float32)
-    return Neighbourhood(space, _unit(terms @ space), labels.astype(np.float32))
+    form, wording = latent_space(terms[:, :FORMS]), latent_space(terms[:, FORMS:])
+    return Neighbourhood(form, wording, place(terms, form, wording), labels.astype(np.float32))
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -106,7 +137,8 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
                 .join(F.broadcast(picked), "id")
                 .select("id", "label", terms_of("text").alias("terms")).collect())
     if not rows:
-        return Neighbourhood(np.zeros((TERMS, 1), np.float32), np.ones((1, 1), np.float32), np.ones(1))
+        form, wording = np.ones((FORMS, 1), np.float32), np.ones((2 * WORD_TERMS, 1), np.float32)
+        return Neighbourhood(form, wording, _unit(np.ones((1, 2), np.float32)), np.ones(1))
     rows.sort(key=lambda r: (r["id"], r["label"], r["terms"]))
     terms = np.stack([np.frombuffer(r["terms"], np.float16) for r in rows]).astype(np.float32)
     return fit_space(terms, np.array([r["label"] for r in rows]))

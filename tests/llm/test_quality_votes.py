@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from emporium.llm import quality_votes
 from emporium.llm.queries import document_quality, table
 
@@ -32,3 +34,13 @@ def test_odd_texts_and_labels(spark):
     assert quality_votes.keep_good(docs, model).columns == docs.columns
     nothing = quality_votes.fit(docs, labels.limit(0))
     assert quality_votes.keep_good(docs.limit(0), nothing).count() == 0
+
+
+def test_texts_of_one_form_are_told_apart_by_their_words():
+    rng = random.Random(3)
+    vocabulary = {1: ["river", "stone", "under", "light", "house", "early"], 0: ["cheap", "deals", "click", "order", "bonus", "price"]}
+    labels = [k % 2 for k in range(120)]
+    texts = [" ".join(rng.choice(vocabulary[k]) for _ in range(60)).capitalize() + "." for k in labels]
+    terms = np.stack([quality_votes.term_vector(t) for t in texts])
+    scores = quality_votes.fit_space(terms[:80], np.array(labels[:80])).scores(texts[80:])
+    assert [int(s > 0.5) for s in scores] == labels[80:]
