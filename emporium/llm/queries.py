@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm import (decontaminate, html_text, licenses, line_dedup, line_rules, packing, quality_votes,
                           simhash)
+from emporium.llm.common import lookup_join, stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,8 +60,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packing.pack_documents(table(spark, folder, "documents"))
+    """All documents packed into training sequences, none of which holds two near-duplicates."""
+    docs = table(spark, folder, "documents")
+    groups = stored(simhash.near_duplicates(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id")))
+    marked = lookup_join(docs.select("doc_id", "text", "source"), groups, ["doc_id"], "left")
+    # documents without an id belong to no group, but equal texts among them do
+    return packing.pack_documents(marked.withColumn("cluster", F.coalesce("component_id", F.xxhash64("text"))),
+                                  cluster="cluster")
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

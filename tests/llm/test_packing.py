@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from emporium.llm.packing import best_fit, pack_documents
+from emporium.llm.queries import packed_sequences
 
 
 def test_tightest_compatible_sequence_is_chosen():
@@ -43,3 +44,12 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     packs = pack_documents(docs).collect()
     assert sorted((i for p in packs for i in p["doc_ids"]), key=str) == [1, 1, None]
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_near_copies_of_different_sources_are_kept_apart(spark, tmp_path):
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(600))
+    rows = [(1, text, "a"), (2, text + " end", "b"), (3, "something else", "c"), (None, "no id", "d")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packs = [set(p["doc_ids"]) for p in packed_sequences(spark, str(tmp_path)).collect()]
+    assert set().union(*packs) == {1, 2, 3, None} and not any({1, 2} <= p for p in packs)
