@@ -1,6 +1,7 @@
 """Secret scan: find key-like strings and keep those that a random forest takes for secrets.
 
-Every run of sixteen or more key characters is a candidate. The forest judges it by its length,
+Every run of sixteen or more key characters is a candidate, and so is every value, of any length and
+with any marks, that is assigned to a name such as password or api_key. The forest judges it by its length,
 how often the kind of character changes, how much of it common words cover, the path it was found
 at and the words before it. It is trained on labelled findings.
 
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 from emporium.llm.common import let
 
 RUN = r"[A-Za-z0-9+/_-]{16,}"
+NAME = r"(?i:key|token|secret|passw|password|passwd|passphrase|pwd|credential|credentials)"
+# A value ends at its quote, or without quotes at white space or a separator. \x01 stands for an assignment
+# in the words before; cleaned texts don't hold it.
+_ASSIGNED = rf"(?:(?<={NAME}[\"']?[=:])|(?<=\x01))"
+FOUND = rf"(?<={NAME}[\"']?[=:][\"']|\x01[\"'])[^\s\"']+|{_ASSIGNED}[^\s\"',;&]+|{RUN}"
 MAX_FINDINGS = 10_000    # labelled findings of either label that the forest is trained on, at most
 DICTIONARY_WORDS = 300
 FEATURES = ["length", "digits", "capitals", "changes", "covered", "named", "assigned", "sample_path"]
@@ -30,11 +36,15 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
     words = F.split(F.trim(F.regexp_replace(F.col(text), r"[\x00-\x20]+", " ")), " ")
 
     def of_word(w: Column, x: Column, i: Column) -> Column:
-        between = F.split(x, RUN)  # what stands before each run
-        return F.when((F.length(x) >= 16) & x.rlike(RUN), F.transform(
-            F.regexp_extract_all(x, F.lit(RUN), F.lit(0)), lambda run, k: F.struct(
-                i.alias("word"), F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1), F.get(between, k)).alias("before"),
-                run.alias("candidate"))))
+        last = F.coalesce(F.get(w, i - 1), F.lit(""))
+        named = F.when(last.rlike("[=:]$"), F.concat_ws(" ", F.get(w, i - 2), last).rlike(rf"{NAME}[\"']? ?[=:]$"))
+        marked = F.when(named, F.concat(F.lit("\x01"), x)).otherwise(x)
+        held = (F.length(x) >= 16) & x.rlike(RUN) | x.rlike(rf"{NAME}[\"']?[=:]")
+        held = held | F.coalesce(named, F.lit(False))
+        return F.when(held, let(marked, lambda m: let(F.split(m, FOUND), lambda between: F.transform(
+            F.regexp_extract_all(m, F.lit(FOUND), F.lit(0)), lambda run, k: F.struct(
+                i.alias("word"), F.concat_ws(" ", F.get(w, i - 2), F.get(w, i - 1), F.translate(
+                    F.get(between, k), "\x01", "")).alias("before"), run.alias("candidate"))))))
 
     found = let(words, lambda w: F.flatten(F.filter(F.transform(w, lambda x, i: of_word(w, x, i)),
                                                     lambda f: f.isNotNull())))
