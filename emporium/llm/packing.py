@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Characters, some 2,000 tokens. Every document of a source needs a sequence of its own, so where a third
-# of all documents share a source, longer sequences stay half empty.
-CAPACITY = 8_192
+# Characters, some 4,000 tokens. Every document of a source needs a sequence of its own, so where a third
+# of all documents share a source, many sequences stay partly empty.
+CAPACITY = 16_384
 SHARD_CHARS = 4_000_000    # text packed by one call, on average
 
 PACKS = "pack_id string, doc_ids array<long>, starts array<int>, lengths array<int>, " \

@@ -53,3 +53,8 @@ def test_near_copies_of_different_sources_are_kept_apart(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     packs = [set(p["doc_ids"]) for p in packed_sequences(spark, str(tmp_path)).collect()]
     assert set().union(*packs) == {1, 2, 3, None} and not any({1, 2} <= p for p in packs)
+
+
+def test_a_document_of_16000_characters_stays_whole(spark):
+    docs = spark.createDataFrame([(1, "word " * 3200, "a")], "doc_id long, text string, source string")
+    assert [p["lengths"] for p in pack_documents(docs).collect()] == [[16_000]]
