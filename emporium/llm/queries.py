@@ -1,15 +1,15 @@
 """The text operators applied to the tables of a corpus folder.
 
-Each function takes a session and the folder holding `documents`, `labels`, `benchmark`, `pages`
-and `conversations` as Parquet, and works on the whole table."""
+Each function takes a session and the folder holding `documents`, `labels`, `benchmark`, `pages`,
+`embeddings` and `conversations` as Parquet, and works on the whole table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import (decontaminate, html_text, licenses, line_dedup, line_rules, packing, quality_votes,
-                          simhash)
+from emporium.llm import (decontaminate, embedding_groups, html_text, lexical_search, licenses, line_dedup, line_rules,
+                          packing, quality_votes, simhash)
 from emporium.llm.common import lookup_join, stored
 
 
@@ -72,3 +72,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return line_rules.apply_rules(table(spark, folder, "documents")).drop("frequent_words", "text")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every embedding."""
+    return embedding_groups.group_embeddings(table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
