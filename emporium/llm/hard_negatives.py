@@ -72,21 +72,24 @@ class Best:
     high: float = np.inf
     scores: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    rows: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
 
     @property
     def floor(self) -> float:
         """Rows that score less cannot enter any more."""
         return max(self.low, self.scores[-1]) if len(self.scores) == self.size else self.low
 
-    def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
+    def add(self, scores: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
         fit = (scores >= self.floor) & (scores <= self.high)
-        scores, ids = np.concatenate([self.scores, scores[fit]]), np.concatenate([self.ids, ids[fit]])
-        first = np.lexsort((ids, -scores))[:self.size]
-        self.scores, self.ids = scores[first], ids[first]
+        if fit.any():
+            scores, ids, rows = (np.concatenate([old, new[fit]]) for old, new in (
+                (self.scores, scores), (self.ids, ids), (self.rows, rows)))
+            first = np.lexsort((rows, ids, -scores))[:self.size]
+            self.scores, self.ids, self.rows = scores[first], ids[first], rows[first]
 
 
-def _search(tree: AnchorTree, wanted: list[list[Best]], same_label: bool, ids: np.ndarray, labels: np.ndarray,
-            vectors: np.ndarray) -> None:
+def _search(tree: AnchorTree, wanted: list[list[Best]], same_label: bool, rows: np.ndarray, ids: np.ndarray,
+            labels: np.ndarray, vectors: np.ndarray) -> None:
     """Add a batch of rows to the lists of every anchor."""
     norms = np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1)) * (1 + 1e-9)
     known = np.empty((len(tree.rows), len(ids)))   # last exact score on the way from the root
@@ -107,7 +110,7 @@ def _search(tree: AnchorTree, wanted: list[list[Best]], same_label: bool, ids: n
         known[k, again], path[k, again] = scores, 0
         partners = fits[again] & (ids[again] != tree.ids[k])
         for best in lists:
-            best.add(scores[partners], ids[again][partners])
+            best.add(scores[partners], ids[again][partners], rows[again][partners])
 
 
 def _scan(rows: DataFrame, shared, lists: Callable[[AnchorTree], list[list[Best]]], same_label: bool) -> DataFrame:
@@ -117,16 +120,16 @@ def _scan(rows: DataFrame, shared, lists: Callable[[AnchorTree], list[list[Best]
         wanted = lists(tree)
         for batch in batches:
             for part in (batch.slice(k, BATCH_ROWS) for k in range(0, batch.num_rows, BATCH_ROWS)):
-                _search(tree, wanted, same_label, part.column("id").to_numpy(), part.column("label").to_numpy(),
+                _search(tree, wanted, same_label, *(part.column(c).to_numpy() for c in ("row", "id", "label")),
                         matrix(part.column("vector"), np.int64))
         for anchor, of in zip(tree.rows.tolist(), wanted):
-            found = sorted({(i, s) for best in of for i, s in zip(best.ids.tolist(), best.scores.tolist())})
-            if found:
-                ids, scores = zip(*found)
-                yield pa.RecordBatch.from_arrays([pa.array([anchor] * len(ids), pa.int64()), pa.array(ids, pa.int64()),
-                                                  pa.array(scores, pa.int64())], ["anchor", "id", "score"])
+            if of:
+                _, first = np.unique(np.concatenate([best.rows for best in of]), return_index=True)  # lists may overlap
+                ids, scores = (np.concatenate([getattr(best, c) for best in of])[first] for c in ("ids", "scores"))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), anchor)), pa.array(ids), pa.array(scores)],
+                                                 ["anchor", "id", "score"])
 
-    return rows.select("id", "label", "vector").mapInArrow(scan, "anchor long, id long, score long")
+    return rows.select("row", "id", "label", "vector").mapInArrow(scan, "anchor long, id long, score long")
 
 
 def _block_negatives(rows: DataFrame, block: list, positives: int, negatives: int) -> DataFrame:
@@ -173,7 +176,7 @@ def mine_hard_negatives(df: DataFrame, anchors: Column, vec_id: str = "vec_id",
             .select(F.col(vec_id).cast("long").alias("id"), F.col(label).cast("long").alias("label"),
                     F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE)).alias("vector"), anchors.alias("is_anchor")))
     rows = rows.filter(F.size("vector") == usual_length(rows, "vector"))
-    rows = stored(rows)
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()))
     chosen = rows.filter("is_anchor")
     blocks = 1 + (chosen.count() * 5 // 4) // anchor_block
     dealt = stored(chosen.repartition(blocks).select(F.spark_partition_id().alias("block"),

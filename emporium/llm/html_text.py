@@ -36,8 +36,13 @@ AROUND = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|"
     r"modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|"
     r"site-header|page-header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<(?=[a-zA-Z/])[^<]*\Z",
-                   re.S)
+# Names that only say what stands next to or inside an element.
+STATE = re.compile(r"(?:has|with|without|no|show|hide|is)[_-]", re.I)
+# A quote opens a value only right after an equals sign. A tag without an end takes the rest of the page.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?
+                   |<(/?)([a-zA-Z][^\s/>]*+)((?>[^>=]++|=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>]*+))*+)>
+                   |<(?=/?[a-zA-Z]).*\Z""", re.S | re.X)
+DEPTH = 200  # elements nested deeper than this become siblings
 NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 SPACE = re.compile(r"\s+")
@@ -48,6 +53,7 @@ class Node:
     tag: str
     parent: Node | None = None
     cut: bool = False
+    depth: int = 0
     children: list[Node | str] = field(default_factory=list)
     points: float = 0.0
     chars: int = 0       # of text below
@@ -85,12 +91,13 @@ def parse(page: str) -> Node:
             at = close.end() if close else end
             continue
         node = _open_parent(node, tag)
-        named = " ".join(x for found in NAMED.findall(m[3]) for x in found if x) if m[3] else ""
-        child = Node(tag, node, tag in ASIDE or bool(named and tag not in ("html", "body", "article", "main")
-                                                    and AROUND.search(named)) or bool(m[3] and HIDDEN.search(m[3])))
+        names = " ".join(x for found in NAMED.findall(m[3]) for x in found).split() if m[3] else []
+        around = tag not in ("html", "body", "article", "main") and any(
+            AROUND.search(name) and not STATE.match(name) for name in names)
+        child = Node(tag, node, tag in ASIDE or around or bool(m[3] and HIDDEN.search(m[3])), node.depth + 1)
         child.cut |= tag == "header" and not _inside(node, ("article", "main"))
         node.children.append(child)
-        if tag not in VOID and not m[3].endswith("/"):
+        if tag not in VOID and not m[3].endswith("/") and node.depth < DEPTH:
             node = child
     return root
 
@@ -183,7 +190,8 @@ def main_text(page: str | None) -> str:
     elif best.parent is None or best.tag in ("html", "body"):
         return "\n\n".join(blocks_of(best))
     kept = [best] if best.parent is None else [
-        c for c in best.parent.children if isinstance(c, Node) and (c is best or _belongs(c, best, score))]
+        c for c in best.parent.children if isinstance(c, Node) and (
+            c is best or _belongs(c) and (up is not best or score[c] >= max(3.0, 0.2 * score[best])))]
     return "\n\n".join(b for k in kept for b in blocks_of(k))
 
 
@@ -191,14 +199,10 @@ def _texts(node: Node) -> list[str]:
     return [c for n in _in_order(node) for c in n.children if isinstance(c, str)]
 
 
-def _belongs(node: Node, best: Node, score: dict[Node, float]) -> bool:
-    """Whether a sibling of the best container is part of the article."""
-    if node.cut or not node.chars:
-        return False
-    links = node.link_chars / node.chars
-    if node.tag in HEADINGS or node.tag in ("p", "pre", "blockquote"):
-        return links < 0.25
-    return score.get(node, 0) >= max(3.0, 0.2 * score[best]) and links < 0.25
+def _belongs(node: Node) -> bool:
+    """Whether a sibling of the best container is part of the article: all are, however short, but for
+    those that are mostly links."""
+    return not node.cut and node.chars > 0 and node.link_chars < 2 / 3 * node.chars
 
 
 def article_text(page: Column) -> Column:

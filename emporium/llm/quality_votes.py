@@ -73,6 +73,29 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return np.divide(rows, size, out=np.zeros_like(rows), where=size > 0)
 
 
+class PackedTerms:
+    """Term vectors of which only the numbers beside zero are held. A slice gives them in full."""
+
+    def __init__(self, packed: list[bytes]):
+        self.packed = packed
+
+    @staticmethod
+    def pack(vector: np.ndarray) -> bytes:
+        held = np.flatnonzero(vector).astype(np.uint16)
+        return held.tobytes() + vector[held].astype(np.float16).tobytes()
+
+    def __len__(self) -> int:
+        return len(self.packed)
+
+    def __getitem__(self, rows: slice) -> np.ndarray:
+        packed = self.packed[rows]
+        out = np.zeros((len(packed), TERMS), np.float32)
+        for row, held in zip(out, packed):
+            n = len(held) // 4
+            row[np.frombuffer(held, np.uint16, n)] = np.frombuffer(held, np.float16, n, 2 * n)
+        return out
+
+
 def place(terms: np.ndarray, form: np.ndarray, wording: np.ndarray) -> np.ndarray:
     """Vectors of length 1 in both spaces."""
     return _unit(np.hstack([_unit(terms[:, :FORMS] @ form), WORDING * _unit(terms[:, FORMS:] @ wording)]))
@@ -85,9 +108,10 @@ class Neighbourhood:
     wording: np.ndarray
     vectors: np.ndarray  # labelled documents x dimensions of both, of length 1
     labels: np.ndarray
+    wordless: float = 0.0  # score of texts without a word
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        """Share of label 1 in the neighbours' votes; 0 for texts without a word."""
+        """Share of label 1 in the neighbours' votes."""
         out = np.zeros(len(texts))
         for k in range(0, len(texts), BLOCK):
             terms = np.stack([term_vector(t) for t in texts[k:k + BLOCK]])
@@ -97,33 +121,37 @@ class Neighbourhood:
             weight = np.maximum(np.take_along_axis(near, best, axis=1), 0) ** 8
             total = weight.sum(axis=1)
             share = (weight * self.labels[best]).sum(axis=1) / np.where(total > 0, total, 1)
-            out[k:k + BLOCK] = np.where(terms.any(axis=1), share, 0)
+            out[k:k + BLOCK] = np.where(terms.any(axis=1), share, self.wordless)
         return np.clip(out, 0, 1)
 
 
-def latent_space(terms: np.ndarray) -> np.ndarray:
-    """Terms x dimensions: rarity weights times the leading right singular vectors, found by subspace iteration."""
-    rarity = (np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))) + 1).astype(np.float32)
-    weighted = terms * rarity
-    size = min(2 * DIMENSIONS, *weighted.shape)
-    axes = np.random.default_rng(7).standard_normal((weighted.shape[1], size)).astype(np.float32)
+def latent_space(terms: np.ndarray | PackedTerms, columns: slice) -> np.ndarray:
+    """Terms x dimensions: rarity weights times the leading right singular vectors of some columns, found by
+    subspace iteration over blocks of rows."""
+    blocks = lambda: (terms[k:k + BLOCK][:, columns] for k in range(0, len(terms), BLOCK))
+    held = sum((block > 0).sum(axis=0) for block in blocks())
+    rarity = (np.log((1 + len(terms)) / (1 + held)) + 1).astype(np.float32)
+    size = min(2 * DIMENSIONS, len(terms), len(rarity))
+    axes = np.random.default_rng(7).standard_normal((len(rarity), size)).astype(np.float32)
     for _ in range(8):
-        axes, _ = np.linalg.qr(weighted.T @ (weighted @ axes))
-    _, _, turn = np.linalg.svd(weighted @ axes, full_matrices=False)
+        axes, _ = np.linalg.qr(sum((block * rarity).T @ (block @ (rarity[:, None] * axes)) for block in blocks()))
+    _, _, turn = np.linalg.svd(np.vstack([block @ (rarity[:, None] * axes) for block in blocks()]), full_matrices=False)
     return (rarity[:, None] * (axes @ turn[:DIMENSIONS].T)).astype(np.float32)
 
 
-def fit_space(terms: np.ndarray, labels: np.ndarray) -> Neighbourhood:
-    form, wording = latent_space(terms[:, :FORMS]), latent_space(terms[:, FORMS:])
-    return Neighbourhood(form, wording, place(terms, form, wording), labels.astype(np.float32))
+def fit_space(terms: np.ndarray | PackedTerms, labels: np.ndarray, wordless: float = 0.0) -> Neighbourhood:
+    form, wording = latent_space(terms, slice(0, FORMS)), latent_space(terms, slice(FORMS, None))
+    vectors = np.vstack([place(terms[k:k + BLOCK], form, wording) for k in range(0, len(terms), BLOCK)])
+    return Neighbourhood(form, wording, vectors, labels.astype(np.float32), wordless)
 
 
 def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
         label: str = "quality", max_labelled: int = MAX_LABELLED) -> Neighbourhood:
     """Fit on the labelled documents, or on `max_labelled` of them picked by a hash of their id.
 
-    Rows without an id, a label or a text are left out. Only term counts of the picked documents
-    reach the driver. Without any labelled document all texts with words get the score 1."""
+    Rows without an id or a label are left out; repeated ones count each. Texts without a word, null ones
+    included, get the mean label of those among the picked documents, or of all of these if there are none.
+    Only term counts of the picked documents reach the driver. Without any labelled document all texts get the score 1."""
     use_small_batches(docs.sparkSession)
     picked = (labels.filter(F.col(doc_id).isNotNull() & F.col(label).isNotNull())
                     .select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
@@ -131,17 +159,18 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
 
     @F.pandas_udf("binary")
     def terms_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([term_vector(t).astype(np.float16).tobytes() for t in texts])
-
-    rows = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).filter("text is not null")
-                .join(F.broadcast(picked), "id")
-                .select("id", "label", terms_of("text").alias("terms")).collect())
-    if not rows:
+        return pd.Series([PackedTerms.pack(term_vector(t)) for t in texts])
+
+    found = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(picked), "id")
+                 .select("id", "label", terms_of("text").alias("terms")))
+    rows = sorted((r["id"], r["label"], bytes(r["terms"])) for r in found.toLocalIterator())
+    worded = [r for r in rows if r[2]]
+    share = lambda of: float(np.mean([r[1] for r in of])) if of else 1.0
+    wordless = share([r for r in rows if not r[2]] or rows)
+    if not worded:
         form, wording = np.ones((FORMS, 1), np.float32), np.ones((2 * WORD_TERMS, 1), np.float32)
-        return Neighbourhood(form, wording, _unit(np.ones((1, 2), np.float32)), np.ones(1))
-    rows.sort(key=lambda r: (r["id"], r["label"], r["terms"]))
-    terms = np.stack([np.frombuffer(r["terms"], np.float16) for r in rows]).astype(np.float32)
-    return fit_space(terms, np.array([r["label"] for r in rows]))
+        return Neighbourhood(form, wording, _unit(np.ones((1, 2), np.float32)), np.array([share(rows)]), wordless)
+    return fit_space(PackedTerms([r[2] for r in worded]), np.array([r[1] for r in worded]), wordless)
 
 
 def quality_score(model: Neighbourhood, text: Column, spark) -> Column:
@@ -158,6 +187,5 @@ def quality_score(model: Neighbourhood, text: Column, spark) -> Column:
 
 
 def keep_good(docs: DataFrame, model: Neighbourhood, text: str = "text", accept: float = ACCEPT) -> DataFrame:
-    """The documents that score at least `accept`, with all their columns. Texts that are null or
-    hold no word score 0 and go."""
+    """The documents that score at least `accept`, with all their columns. Repeated rows stay or go together."""
     return docs.filter(quality_score(model, F.col(text), docs.sparkSession) >= accept)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (decontaminate, embedding_groups, html_text, lexical_search, licenses, line_dedup, line_rules,
-                          packing, quality_votes, simhash)
+                          packing, quality_votes, secrets, simhash)
 from emporium.llm.common import lookup_join, stored
 
 
@@ -82,3 +82,12 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in the documents. The forest learns from candidates of a fifth of them, labelled by format."""
+    docs = table(spark, folder, "documents")
+    dictionary = secrets.common_words(docs)
+    fifth = docs.filter(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1)
+    forest = secrets.fit_forest(secrets.labelled_by_format(secrets.candidates(fifth)), dictionary)
+    return secrets.scan_secrets(docs, forest, dictionary)

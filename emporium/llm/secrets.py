@@ -27,6 +27,9 @@ _ASSIGNED = rf"(?:(?<={NAME}[\"']?[=:])|(?<=\x01))"
 FOUND = rf"(?<={NAME}[\"']?[=:][\"']|\x01[\"'])[^\s\"']+|{_ASSIGNED}[^\s\"',;&]+|{RUN}"
 MAX_FINDINGS = 10_000    # labelled findings of either label that the forest is trained on, at most
 DICTIONARY_WORDS = 300
+# Formats of well-known keys.
+KNOWN = (r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|[sr]k_(live|test)_[A-Za-z0-9]{16,}"
+         r"|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|glpat-[A-Za-z0-9_-]{20,})$")
 FEATURES = ["length", "digits", "capitals", "changes", "covered", "named", "assigned", "sample_path"]
 
 
@@ -52,6 +55,18 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path
                         F.explode(found).alias("f")).select("doc_id", "path", "f.*"))
 
 
+def labelled_by_format(found: DataFrame) -> DataFrame:
+    """Candidates with `label`, for corpora without labelled findings.
+
+    Known key formats, and values with letters and digits that are assigned to a credential's name, count as
+    secrets (1); unassigned words, numbers and paths do not (0). The format of all others tells neither (null)."""
+    c, before = F.col("candidate"), F.col("before")
+    assigned = before.rlike(rf"{NAME}[\"']? ?[=:] ?[\"']?$")
+    secret = c.rlike(KNOWN) | assigned & c.rlike("[0-9]") & c.rlike("[A-Za-z]") & (F.length(c) >= 8)
+    harmless = ~assigned & c.rlike("^([A-Z]?[a-z]+|[A-Z]+|[0-9]+)([-_/+]+([A-Z]?[a-z]+|[A-Z]+|[0-9]+))*[-_/+]*$")
+    return found.withColumn("label", F.when(secret, 1).when(harmless, 0))
+
+
 def common_words(docs: DataFrame, text: str = "text", n: int = DICTIONARY_WORDS) -> list[str]:
     """The `n` words of three to eight small letters that most documents hold."""
     words = F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(r"\b[a-z]{3,8}\b"), F.lit(0)))
@@ -80,25 +95,31 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     return found.select("*", *[numbers[f].cast("double").alias(f) for f in FEATURES])
 
 
-def fit_forest(findings: DataFrame, dictionary: list[str], max_findings: int = MAX_FINDINGS) -> PipelineModel:
+def fit_forest(findings: DataFrame, dictionary: list[str], max_findings: int = MAX_FINDINGS) -> PipelineModel | None:
     """Train on findings with the columns of `candidates` and `label` (1: a secret).
 
     Of each label at most `max_findings`, picked by hash, are used. Rows without a candidate or a label
-    are left out; at least one finding of each label is needed."""
+    are left out. Without a secret among them there is nothing to learn from, and the result is None."""
     usable = findings.filter(F.col("candidate").isNotNull() & F.col("label").isNotNull())
     order = [F.xxhash64("candidate", "before"), "candidate", "before", "path"]
     picked = [usable.filter(F.col("label") == k).select("candidate", "before", "path", F.lit(float(k)).alias("label"))
                     .orderBy(*order).limit(max_findings) for k in (0, 1)]
+    if picked[1].isEmpty():
+        return None
     rows = with_features(picked[0].unionByName(picked[1]), dictionary)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=7, labelCol="label", featuresCol="features")
     return PipelineModel([vectors, forest.fit(vectors.transform(rows))])
 
 
-def scan_secrets(docs: DataFrame, forest: PipelineModel, dictionary: list[str], doc_id: str = "doc_id",
+def scan_secrets(docs: DataFrame, forest: PipelineModel | None, dictionary: list[str], doc_id: str = "doc_id",
                  text: str = "text", path: str = "source", accept: float = 0.5) -> DataFrame:
     """One row per secret: `doc_id`, `word`, `before`, `candidate` and the forest's `score`, for candidates
-    that score at least `accept`. Repeated documents are reported as often as they stand."""
-    judged = forest.transform(with_features(candidates(docs, doc_id, text, path), dictionary))
+    that score at least `accept`. Repeated documents are reported as often as they stand. Without a forest,
+    no candidate is taken for a secret."""
+    found = with_features(candidates(docs, doc_id, text, path), dictionary)
+    if forest is None:
+        return found.filter(F.lit(False)).select("doc_id", "word", "before", "candidate", F.lit(0.0).alias("score"))
+    judged = forest.transform(found)
     return (judged.withColumn("score", vector_to_array("probability")[1]).filter(F.col("score") >= accept)
                   .select("doc_id", "word", "before", "candidate", "score"))

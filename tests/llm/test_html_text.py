@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from emporium.llm.html_text import extract_articles, main_text
 
 LONG = "This paragraph has a number of words, with commas, and says something that people may want to read."
@@ -36,3 +38,24 @@ def test_odd_pages(spark):
     frame = spark.createDataFrame([(k, h, "u") for k, h in enumerate(pages)], "page_id long, html string, text string")
     assert [r["text"] for r in extract_articles(frame).orderBy("page_id").collect()] == want
     assert extract_articles(frame.limit(0)).count() == 0
+
+
+def test_short_parts_beside_the_longest_block_stay():
+    page = (f"<body><p>Short start.</p><div class='content has-sidebar'><p>{LONG}</p><p>{LONG}</p></div>"
+            "<table><tr><td>1</td><td>2</td></tr></table><div><h2>End</h2><p>Short end.</p></div><div><a href=x>More</a></div>")
+    assert main_text(page).split("\n\n") == ["Short start.", LONG, LONG, "1", "2", "End", "Short end."]
+
+
+def test_quotes_in_tags():
+    assert main_text(f"<article><p title=don't>{LONG}</p><p>It's <a href=\"x\"\">here</a>.</p></article>") == f"{LONG}\n\nIt's here."
+    assert main_text(f"<article><p title='a > b'>{LONG}</p></article>") == LONG
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    for part in ("<a <a ", "<b>", "<li><ul>", "<b x='", '<a x=">" '):
+        took = []
+        for n in (5_000, 40_000):
+            start = time.perf_counter()
+            main_text(part * n)
+            took.append(time.perf_counter() - start)
+        assert took[1] < 24 * took[0] + 0.5  # eight times as long a page; 64 would be its square
