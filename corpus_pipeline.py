@@ -2,7 +2,8 @@
 
 Every stage is a function of (spark, docs, folder) and works on all that the stage before it kept.
 `folder` holds the tables `documents`, `labels` and `benchmark`. All stages but the last return the
-columns of the documents. Null and empty texts score 0 in the first stage and go there."""
+columns of the documents. Texts without a word are judged by the labels of such texts; at most one of them
+passes the near-duplicate stage. Of a row that is repeated exactly one stays."""
 
 from __future__ import annotations
 
@@ -33,10 +34,12 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    copies = stored(groups.filter("doc_id != component_id").select("doc_id").distinct())
-    return lookup_join(docs, copies, ["doc_id"], "left_anti").select(*docs.columns)
+    """Keep the first row of each near-duplicate group. Rows are told apart by their place, so repeated, shared and
+    missing ids do no harm."""
+    numbered = stored(docs.withColumn("near_duplicate_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(numbered, doc_id="near_duplicate_row")
+    copies = stored(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("near_duplicate_row")))
+    return lookup_join(numbered, copies, ["near_duplicate_row"], "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
