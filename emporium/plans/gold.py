@@ -95,19 +95,19 @@ def dim_time(orders: DataFrame, start: str | None = None, end: str | None = None
 
 # ---------------------------------------------------------------- dimensions
 
-def customer_members(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def customer_members(customers: DataFrame, with_key=with_surrogate_key) -> tuple[DataFrame, DataFrame]:
     """Distinct accounts with their person and standardised place, keyed, and the rejects."""
     valid, broken = check_contract(customers.select("customer_id", "customer_unique_id", "customer_city",
                                                     "customer_state").distinct(), CONTRACTS["dim_customer"])
-    return (with_surrogate_key(valid, "customer_key", ["customer_id"]),
+    return (with_key(valid, "customer_key", ["customer_id"]),
             rejected("dim_customer", broken, "customer_id"))
 
 
-def seller_members(sellers: DataFrame) -> tuple[DataFrame, DataFrame]:
+def seller_members(sellers: DataFrame, with_key=with_surrogate_key) -> tuple[DataFrame, DataFrame]:
     """Distinct sellers with their standardised place, keyed, and the rejects."""
     valid, broken = check_contract(sellers.select("seller_id", "seller_city", "seller_state").distinct(),
                                    CONTRACTS["dim_seller"])
-    return with_surrogate_key(valid, "seller_key", ["seller_id"]), rejected("dim_seller", broken, "seller_id")
+    return with_key(valid, "seller_key", ["seller_id"]), rejected("dim_seller", broken, "seller_id")
 
 
 def geolocation_zip_rows(geolocation: DataFrame) -> DataFrame:
@@ -154,18 +154,18 @@ def link_geolocation(members: DataFrame, places: DataFrame, city: str, state: st
     return joined.drop("_c", "_s")
 
 
-def dim_payment_type(payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dim_payment_type(payments: DataFrame, with_key=with_surrogate_key) -> tuple[DataFrame, DataFrame]:
     """Each standardised payment type, grouped as card payment or other, and the rejects."""
     types = payments.select("payment_type").filter(F.col("payment_type").isNotNull()).distinct()
     grouped = types.withColumn("payment_type_group",
                                F.when(F.col("payment_type").isin(*CARD_TYPES), "Card Payment")
                                .otherwise("Other"))
     valid, broken = check_contract(grouped, CONTRACTS["dim_payment_type"])
-    return (with_surrogate_key(valid, "payment_key", ["payment_type"]),
+    return (with_key(valid, "payment_key", ["payment_type"]),
             rejected("dim_payment_type", broken, "payment_type"))
 
 
-def dim_product(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dim_product(products: DataFrame, with_key=with_surrogate_key) -> tuple[DataFrame, DataFrame]:
     """Silver products: a NULL category becomes 'Uncategorized', missing name and
     description lengths get the table-wide integer mean, then the unknown product
     (-1, 'UNKNOWN', 'Unknown') with NULL measures is appended. The rejects come second."""
@@ -177,7 +177,7 @@ def dim_product(products: DataFrame) -> tuple[DataFrame, DataFrame]:
         "product_length_cm", "product_height_cm", "product_width_cm")
     filled = impute_global_mean(base, ["product_name_length", "product_description_length"])
     valid, broken = check_contract(filled, CONTRACTS["dim_product"])
-    keyed = with_surrogate_key(valid, "product_key", ["product_id"])
+    keyed = with_key(valid, "product_key", ["product_id"])
     return add_unknown_member(keyed, UNKNOWN_PRODUCT), rejected("dim_product", broken, "product_id")
 
 
@@ -327,23 +327,28 @@ class GoldModel:
 
     `keep` takes the name and plan of each intermediate result that several tables
     read, and returns what they read: a load stores it, so that it is computed once
-    and joined straight from its files; by default it stays a plan."""
+    and joined straight from its files; by default it stays a plan.
+
+    `with_key` numbers the members of the customer, seller, product and payment dimensions. By default a
+    key depends on the members of this export; a `KeyRegister` keeps the keys that members had before."""
 
     def __init__(self, silver, calendar_start: str | None = None, calendar_end: str | None = None,
-                 keep: Callable[[str, DataFrame], DataFrame] = lambda name, df: df):
+                 keep: Callable[[str, DataFrame], DataFrame] = lambda name, df: df,
+                 with_key: Callable[..., DataFrame] = with_surrogate_key):
         self.silver = silver
         self.calendar = (calendar_start, calendar_end)
         self.keep = keep
+        self.with_key = with_key
         self.tables = LazyTables({name: getattr(self, "_" + name) for name in GOLD_TABLES})
 
     # dimensions
     @cached_property
     def customer_members(self) -> tuple[DataFrame, DataFrame]:
-        return customer_members(self.silver["customers"])
+        return customer_members(self.silver["customers"], self.with_key)
 
     @cached_property
     def seller_members(self) -> tuple[DataFrame, DataFrame]:
-        return seller_members(self.silver["sellers"])
+        return seller_members(self.silver["sellers"], self.with_key)
 
     @cached_property
     def zip_rows(self) -> DataFrame:
@@ -366,14 +371,14 @@ class GoldModel:
 
     @cached_property
     def payment_types(self) -> tuple[DataFrame, DataFrame]:
-        return dim_payment_type(self.silver["order_payments"])
+        return dim_payment_type(self.silver["order_payments"], self.with_key)
 
     def _dim_payment_type(self) -> DataFrame:
         return self.payment_types[0]
 
     @cached_property
     def products(self) -> tuple[DataFrame, DataFrame]:
-        return dim_product(self.silver["products"])
+        return dim_product(self.silver["products"], self.with_key)
 
     def _dim_product(self) -> DataFrame:
         return self.products[0]

@@ -2,8 +2,8 @@
 
 The fact is stored by month of purchase. Each month has a digest of the orders and items behind it.
 When the next export arrives, only months whose digest differs are built and written again, together
-with months whose products or sellers have other keys now; the files of all other months stay as they
-are. Customer and payment keys are part of the digest.
+with months whose products or sellers had no key before; the files of all other months stay as they
+are. Members keep their keys (see `KeyRegister`), so a new one changes no month in which it sold nothing.
 
 A load writes a folder of its own and then one row to the log of loads, which names the folder that
 holds each month. Readers follow the log, so they never see half a load, and a load that stopped
@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.operators.key_register import KeyRegister
 from emporium.plans.bronze import bronze_tables
 from emporium.plans.gold import build_gold, fact_sales, sales_candidates
 from emporium.plans.silver import silver_tables
@@ -58,18 +59,37 @@ def read_sales(spark: SparkSession, root: str, load_id: str | None = None) -> Da
     return _read(spark, root, load["months"] if load else [])
 
 
+def stored_months(spark: SparkSession, root: str, load_id: str) -> dict[int, str]:
+    """The months of the fact as of a load, each with the load that wrote it."""
+    return {m["month"]: m["load_id"] for m in _logged(spark, root, load_id)["months"]}
+
+
+def read_months(spark: SparkSession, root: str, months: dict[int, str]) -> DataFrame:
+    """The sales of some months, each as a load wrote it."""
+    return _read(spark, root, [{"month": m, "load_id": load} for m, load in sorted(months.items())])
+
+
 def _month(day_key: str) -> Column:
     return F.floor(F.col(day_key) / 100).cast("int")
 
 
-def _months_with_other_keys(sales: DataFrame, old: DataFrame, new: DataFrame, member: str, key: str) -> set[int]:
-    """Months of stored sales that carry the key of a member whose key has changed. For new members that
-    is key 0, which their earlier sales would have."""
+def months_of(sales: DataFrame) -> set[int]:
+    """The months of purchase of some sales: a short list, bounded by the calendar."""
+    return {r[0] for r in sales.select(_month("order_purchase_time_key")).distinct().collect()}
+
+
+def _months_with_other_keys(sales: DataFrame, sold: DataFrame, old: DataFrame, new: DataFrame, member: str,
+                            key: str) -> set[int]:
+    """Months of stored `sales` whose members have another key now: those that had none, and those that the export no
+    longer holds. Sales without a member carry key 0 whichever they name, so the items `sold` in such months decide."""
     renamed = old.withColumnRenamed(key, "old_key").join(new, member, "full").filter(
         ~F.col("old_key").eqNullSafe(F.col(key)))
     stale = renamed.select(F.coalesce("old_key", F.lit(0)).alias(key)).distinct()
-    months = sales.join(stale, key, "left_semi").select(_month("order_purchase_time_key")).distinct()
-    return {r[0] for r in months.collect()}  # bounded by the calendar
+    months = months_of(sales.join(stale, key, "left_semi"))
+    if not months:
+        return months
+    named = sold.filter(F.col("month").isin(sorted(months))).join(renamed.select(member), member, "left_semi")
+    return {r[0] for r in named.select("month").distinct().collect()}  # bounded by the calendar
 
 
 def apply_export(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> str:
@@ -80,7 +100,7 @@ def apply_export(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> s
     nothing leaves the earlier one."""
     before, load_id = _logged(spark, root), uuid.uuid4().hex[:12]
     load = _load_root(root, load_id)
-    model = build_gold(silver_tables(bronze_tables(raw)), keep=keeper(load))
+    model = build_gold(silver_tables(bronze_tables(raw)), keep=keeper(load), with_key=KeyRegister(spark, root))
     orders, items = model.keyed_orders, model.silver["order_items"]
     month = F.date_format("order_purchase_timestamp", "yyyyMM").cast("int")
 
@@ -95,7 +115,8 @@ def apply_export(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> s
         new = getattr(model, name)
         if before:
             old = read_table(spark, _load_root(root, before["load_id"]), "intermediate", name)
-            changed |= _months_with_other_keys(_read(spark, root, list(held.values())), old, new, member, key)
+            same = [m for k, m in held.items() if k not in changed]
+            changed |= _months_with_other_keys(_read(spark, root, same), sold.withColumn("month", month), old, new, member, key)
     if before and not changed:
         return before["load_id"]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from emporium.operators.key_register import KeyRegister
 from emporium.plans.gold import build_gold
 from emporium.plans.bronze import bronze_tables
 from emporium.plans.incremental import apply_export, read_sales, sales_changes
@@ -63,10 +64,28 @@ def test_members_that_get_a_key_and_orders_that_go(spark, tmp_path):
     raw = raw_tables(spark, **tables)
     apply_export(spark, raw, root)
     got = read_sales(spark, root).collect()
-    assert_same_rows(got, whole(raw))
+    # the new product has a later key than a first load would give it; all else is the same
+    other = lambda rows: [{**r.asDict(), "product_key": 0} for r in rows]
+    assert_same_rows([tuple(r.values()) for r in other(got)], [tuple(r.values()) for r in other(whole(raw))])
+    keys = {r["member"]: r["key"] for r in KeyRegister(spark, root).read("product_key").collect()}
+    assert {r["order_id"]: r["product_key"] for r in got if r["order_id"] == "o3"} == {"o3": keys["new"]}
     assert all(r["product_key"] > 0 for r in got) and {r["order_id"] for r in got} == {"o2", "o3"}
 
 
+def test_new_members_rewrite_no_old_month(spark, tmp_path):
+    root, tables = str(tmp_path), first_export()
+    apply_export(spark, raw_tables(spark, **tables), root)
+    before = files(read_sales(spark, root))
+    tables["sellers"] += [{"seller_id": f"s{k}", "seller_state": "x"} for k in range(2, 40)]
+    tables["customers"] += [customer(f"c{k}", "u1") for k in range(40)]
+    tables["products"] += [product(f"q{k}") for k in range(40)]
+    tables["orders"].append(order("o9", "2018-04-01 10:00:00", customer="c7"))
+    tables["order_items"].append(item("o9", 1, "q7", seller="s7"))
+    apply_export(spark, raw_tables(spark, **tables), root)
+    after = files(read_sales(spark, root))
+    assert {m for m in after if after[m] == before.get(m)} == set(before) and set(after) - set(before) == {"201804"}
+
+
 def test_export_without_sales(spark, tmp_path):
     root = str(tmp_path)
     apply_export(spark, raw_tables(spark), root)
