@@ -545,12 +545,12 @@ def stream_bronze_order_items(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Keep monthly revenue current from a stream of order item files, then return it."""
+    """Keep monthly revenue current from streams of order item and order files, then return it."""
     from emporium.streaming.order_items import read_monthly_revenue, run_monthly_revenue
     root = new_run_dir(spark, "stream_monthly_revenue")
     sink = f"{root}/answers/monthly_revenue"
     run_monthly_revenue(spark, _export_glob(raw_dir, "order_items"),
-                        _raw(spark, raw_dir, "orders"), sink, f"{root}/_checkpoint")
+                        _export_glob(raw_dir, "orders"), sink, f"{root}/_checkpoint")
     return read_monthly_revenue(spark, sink)
 
 
