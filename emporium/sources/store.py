@@ -12,7 +12,8 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "spark.emporium.warehouse.dir"
 
@@ -25,11 +26,12 @@ def write_table(df: DataFrame, root: str, layer: str, name: str) -> int:
     """Write one table to a path that must not exist yet, and return its rows.
 
     Every job writes into a folder of its own run, so nothing is ever replaced or
-    deleted; a second write to the same path fails instead. The count is read
-    back from the committed files, whose Parquet footers hold the row counts."""
-    path = table_path(root, layer, name)
-    df.write.mode("errorifexists").parquet(path)
-    return int(df.sparkSession.read.parquet(path).count())
+    deleted; a second write to the same path fails instead. The rows are counted as
+    they are written, so no second job reads the table."""
+    written = Observation()
+    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("errorifexists").parquet(table_path(root, layer, name))
+    return written.get["rows"]
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:

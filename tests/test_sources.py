@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.operators.audit import with_audit_columns
 from emporium.plans.bronze import bronze_order_reviews
@@ -45,3 +46,11 @@ def test_audit_columns(spark):
     assert {r.dwh_create_date for r in plain} == {at}
     versioned = with_audit_columns(spark.range(1), at, versioned=True).first()
     assert versioned.dwh_start_date == at and versioned.is_current is True
+
+
+def test_written_rows_are_counted_as_they_are_written(spark, tmp_path):
+    tables = {"some": spark.range(77).repartition(3), "none": spark.range(5).filter("id > 9"),
+              "grouped": spark.range(90).groupBy((F.col("id") % 4).alias("k")).count()}
+    counts = {name: write_table(df, str(tmp_path), "silver", name) for name, df in tables.items()}
+    assert counts == {"some": 77, "none": 0, "grouped": 4}
+    assert read_table(spark, str(tmp_path), "silver", "some").count() == 77
