@@ -48,7 +48,7 @@ def test_audit_columns(spark):
     assert versioned.dwh_start_date == at and versioned.is_current is True
 
 
-def test_written_rows_are_counted_as_they_are_written(spark, tmp_path):
+def test_written_rows_are_counted(spark, tmp_path):
     tables = {"some": spark.range(77).repartition(3), "none": spark.range(5).filter("id > 9"),
               "grouped": spark.range(90).groupBy((F.col("id") % 4).alias("k")).count()}
     counts = {name: write_table(df, str(tmp_path), "silver", name) for name, df in tables.items()}
