@@ -591,6 +591,80 @@ def profile_tables_sql(raw_columns: dict[str, list[str]], export_names: dict[str
     return " UNION ALL ".join(_profile(export_names[t], cols) for t, cols in raw_columns.items())
 
 
+ONE_ORDER = f"""
+SELECT order_id, min(order_status) AS status, min(order_purchase_timestamp) AS bought, min(order_approved_at) AS approved,
+       min(order_delivered_carrier_date) AS sent, min(order_delivered_customer_date) AS delivered,
+       min(order_estimated_delivery_date) AS estimated
+FROM ({SILVER_ORDERS}) GROUP BY order_id"""
+
+ORDER_BACKLOG = f"""
+WITH o AS (SELECT CAST(bought AS DATE) AS bought, CAST(approved AS DATE) AS approved, CAST(sent AS DATE) AS sent,
+                  CAST(delivered AS DATE) AS delivered
+           FROM ({ONE_ORDER})
+           WHERE bought IS NOT NULL AND coalesce(status, '') NOT IN ('canceled', 'unavailable')
+                 AND NOT (coalesce(status, '') = 'delivered' AND delivered IS NULL)),
+     d AS (SELECT CAST(unnest(generate_series(min(bought), max(bought), INTERVAL 1 DAY)) AS DATE) AS day FROM o),
+     s AS (SELECT day, CASE WHEN sent <= day THEN 't' WHEN approved <= day THEN 'd' WHEN bought <= day THEN 'a' END AS state
+           FROM d LEFT JOIN o ON bought <= day AND (delivered IS NULL OR delivered > day))
+SELECT day AS full_date, count(*) FILTER (state = 'a') AS awaiting_approval,
+       count(*) FILTER (state = 'd') AS awaiting_dispatch, count(*) FILTER (state = 't') AS in_transit
+FROM s GROUP BY day"""
+
+LATE_DELIVERY_CAUSES = f"""
+SELECT CAST(year(bought) AS INTEGER) AS calendar_year, CAST(month(bought) AS INTEGER) AS calendar_month,
+       CASE WHEN sent > ship_by THEN 'seller' WHEN sent <= ship_by THEN 'carrier' ELSE 'unknown' END AS cause,
+       count(*) AS late_orders, avg(date_diff('day', estimated, delivered)) AS avg_days_late
+FROM ({ONE_ORDER}) o
+LEFT JOIN (SELECT order_id, max(shipping_limit_date) AS ship_by FROM ({SILVER_ORDER_ITEMS}) GROUP BY 1) i
+     ON o.order_id = i.order_id
+WHERE CAST(delivered AS DATE) > CAST(estimated AS DATE) AND bought IS NOT NULL GROUP BY 1, 2, 3"""
+
+CUSTOMER_RFM_SCORES = f"""
+WITH p AS (SELECT person, max(CAST(purchased AS DATE)) AS latest, count(DISTINCT order_id) AS frequency, sum(price) AS monetary
+           FROM ({SALES}) s JOIN ({ACCOUNTS}) a ON s.customer_id = a.customer_id GROUP BY person),
+     k AS (SELECT *, count(*) OVER () AS n, rank() OVER (ORDER BY latest) - 1 AS older,
+                  rank() OVER (ORDER BY frequency) - 1 AS rarer, rank() OVER (ORDER BY monetary) - 1 AS poorer FROM p)
+SELECT person AS customer_unique_id, date_diff('day', latest, max(latest) OVER ()) AS recency_days, frequency,
+       CAST(monetary AS DECIMAL(20,2)) AS monetary, 1 + 5 * older // n AS recency_score,
+       1 + 5 * rarer // n AS frequency_score, 1 + 5 * poorer // n AS monetary_score
+FROM k"""
+
+CITY_SPELLINGS = f"""
+WITH r AS (SELECT customer_state AS state, customer_city AS city FROM mp_customers
+           UNION ALL SELECT seller_state, seller_city FROM mp_sellers
+           UNION ALL SELECT geolocation_state, geolocation_city FROM mp_geolocation),
+     s AS (SELECT {_std('state')} AS state, {_std('city')} AS city, count(*) AS row_count FROM r
+           WHERE {_std('state')} IS NOT NULL AND {_std('city')} IS NOT NULL GROUP BY 1, 2)
+SELECT state, city, first_value(city) OVER (PARTITION BY state, strip_accents(city) ORDER BY row_count DESC, city)
+       AS unified_city, row_count
+FROM s"""
+
+COMPLAINT_WORDS = f"""
+WITH r AS (SELECT review_score IN (1, 2) AS poor,
+                  list_distinct(regexp_extract_all(lower(review_comment_message), '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+')) AS words
+           FROM (SELECT DISTINCT * FROM ({SILVER_ORDER_REVIEWS})) WHERE review_score IS NOT NULL),
+     c AS (SELECT * FROM r WHERE len(words) > 0),
+     t AS (SELECT count(*) FILTER (poor) AS p, count(*) FILTER (NOT poor) AS o FROM c),
+     w AS (SELECT word, count(*) FILTER (poor) AS poor_reviews, count(*) FILTER (NOT poor) AS other_reviews
+           FROM (SELECT poor, unnest(words) AS word FROM c) GROUP BY word)
+SELECT word, poor_reviews, other_reviews,
+       CASE WHEN other_reviews > 0 AND p > 0 THEN (poor_reviews / p) / (other_reviews / o) END AS lift
+FROM w, t"""
+
+DEMAND_FORECAST = f"""
+WITH s AS (SELECT category, CAST(date_trunc('week', purchased) AS DATE) AS week, CAST(purchased AS DATE) AS day
+           FROM ({SALES}) s JOIN ({PRODUCT_CATEGORIES}) p ON s.product_id = p.product_id),
+     l AS (SELECT CAST(date_trunc('week', max(day) + 1) AS DATE) - 7 AS last FROM s),
+     c AS (SELECT DISTINCT category, last FROM s, l WHERE week <= last),
+     w AS (SELECT category, n, CAST(last + CAST(7 * n AS INTEGER) AS DATE) AS start,
+                  CAST(last - CASE WHEN n <= 0 THEN 28 ELSE 0 END AS DATE) AS known
+           FROM c, range(-3, 5) AS t(n))
+SELECT w.category AS product_category_name, start AS week_start,
+       CASE WHEN n <= 0 THEN count(*) FILTER (week = start) END AS actual_items,
+       count(*) FILTER (week BETWEEN known - 49 AND known) / 8 AS forecast_items
+FROM w JOIN s ON s.category = w.category GROUP BY w.category, n, start, known"""
+
+
 STATEMENTS: dict[str, str] = {
     "bronze_orders": BRONZE_ORDERS,
     "bronze_order_items": BRONZE_ORDER_ITEMS,
@@ -647,4 +721,10 @@ STATEMENTS: dict[str, str] = {
     "payment_installments_profile": PAYMENT_INSTALLMENTS_PROFILE,
     "load_bronze": LOAD_BRONZE,
     "load_silver": LOAD_SILVER,
+    "order_backlog": ORDER_BACKLOG,
+    "late_delivery_causes": LATE_DELIVERY_CAUSES,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+    "city_spellings": CITY_SPELLINGS,
+    "complaint_words": COMPLAINT_WORDS,
+    "demand_forecast": DEMAND_FORECAST,
 }

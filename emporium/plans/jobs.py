@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.plans import bronze as B
+from emporium.plans import forecasts, reports, service_reports
 from emporium.plans import questions as Q
-from emporium.plans import reports
 from emporium.plans import silver as S
 from emporium.plans.gold import review_product_links as _review_links
 from emporium.plans.loads import (LoadAudit, current_run, full_refresh, latest_run,
@@ -399,6 +399,40 @@ def shipment_distances(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _stored(spark, distances, "gold", "shipment_distances")
 
 
+def order_backlog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return service_reports.order_backlog(_silver(spark, raw_dir)["orders"])
+
+
+def late_delivery_causes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    silver = _silver(spark, raw_dir)
+    return service_reports.late_delivery_causes(silver["orders"], silver["order_items"])
+
+
+def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return service_reports.customer_rfm_scores(_gold(spark, raw_dir), keeper(new_run_dir(spark, "customer_rfm_scores")))
+
+
+def city_spellings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The mapping from each spelling of a city to one name, stored as a gold table."""
+    raw = {table: _raw(spark, raw_dir, table) for table in ("customers", "sellers", "geolocation")}
+    return _stored(spark, service_reports.city_spellings(raw), "gold", "city_spellings")
+
+
+def complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return service_reports.complaint_words(_silver(spark, raw_dir)["order_reviews"],
+                                           keeper(new_run_dir(spark, "complaint_words")))
+
+
+def poor_review_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    silver = _silver(spark, raw_dir)
+    return forecasts.poor_review_risk(silver["orders"], silver["order_items"], silver["order_reviews"],
+                                      keeper(new_run_dir(spark, "poor_review_risk")))
+
+
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return forecasts.demand_forecast(_gold(spark, raw_dir))
+
+
 def approx_buyers_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     return Q.approx_buyers_by_state(_gold(spark, raw_dir))
 
