@@ -1,7 +1,8 @@
 """Benchmark decontamination: find and remove passages of test items in training texts.
 
 The test items' windows of ten consecutive words form a hash set that is broadcast in blocks of
-bounded size; every document is scanned once per block. A document's words are looked up in the
+bounded size; every document is scanned once per block, and the findings are stored between blocks, so
+that a task never holds more than one. A document's words are looked up in the
 items' vocabulary first, and only where ten words in a row are known is the window itself verified.
 """
 
@@ -15,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.common import use_small_batches
+from emporium.llm.common import stored, use_small_batches
 
 WINDOW = 10
-BLOCK_CHARS = 16_000_000  # text of test items that is broadcast at once
+BLOCK_CHARS = 4_000_000  # text of test items that is broadcast at once; a Python worker needs some 150 MB for it
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 HITS = "n_words long, items array<string>, words array<struct<first:int,last:int>>, " \
@@ -95,6 +96,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_i
     blocks = 1 + chars // block_chars
     out = docs.withColumn(result, F.lit(None).cast(f"struct<{HITS}>"))
     for block in range(blocks):
+        if block:
+            out = stored(out)
+            shared.unpersist()
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(Scanner([(r["item"], r["text"]) for r in rows], window))
         out = out.withColumn(result, _scan(shared)(F.col(text), F.to_json(result) if block else F.lit(None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from emporium.llm.licenses import license_report
+from emporium.llm.licenses import NOTICES, license_report
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 # Made-up texts: odd separators, two licences, a phrase twice, near misses, other scripts, ties.
@@ -39,5 +39,16 @@ def test_base_findings_match_a_plain_search(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_whole_licence_texts_are_recognised_and_scored(spark):
+    texts = [n.text for n in NOTICES if len(n.text) > 150]
+    half = texts[0][:len(texts[0]) // 2]
+    docs = [f"(c) someone, {t} And more." for t in texts] + [half, texts[0].replace("free of charge", "free of fees")]
+    got = license_report(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
+    rows = [r for r in sorted(got.collect())]
+    assert [r["labels"] for r in rows] == ["mit", "isc", "apache-2", "gpl-3", "bsd", "mit", ""]
+    assert all(abs(r["score"] - 1) < 1e-9 for r in rows[:5]) and 0.3 < rows[5]["score"] < 0.8
+    assert [r["base_labels"] for r in rows] == ["", "", "apache-2", "", "", "", ""]
+
+
 def test_empty_table(spark):
     assert license_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
