@@ -89,6 +89,10 @@ def load_silver(spark: SparkSession, bronze: dict[str, DataFrame], root: str,
     return counts
 
 
+# The column that readers limit a table by. Files sorted by it let a scan skip the pages outside the limits.
+SCANNED_BY = {"fact_sales": "order_purchase_time_key"}
+
+
 def load_gold(spark: SparkSession, silver: dict[str, DataFrame], root: str,
               audit: LoadAudit, strict: bool = False) -> dict[str, int]:
     """Write the ten gold tables with every repair applied, the rejects, and the
@@ -96,7 +100,10 @@ def load_gold(spark: SparkSession, silver: dict[str, DataFrame], root: str,
     model = build_gold(silver, keep=keeper(root))
     counts = {}
     for name in LOAD_ORDER:
-        counts[name] = audit.write(model.tables[name], root, "gold", name)
+        table = model.tables[name]
+        if name in SCANNED_BY:
+            table = table.sortWithinPartitions(SCANNED_BY[name])
+        counts[name] = audit.write(table, root, "gold", name)
         model.pin(name, read_table(spark, root, "gold", name))
     audit.write(model.rejects, root, "quality", "gold_rejects")
     stored = stored_layer(spark, root, "gold")

@@ -272,9 +272,9 @@ def dead_inventory(gold: dict[str, DataFrame], as_of: str | None = None,
     else:
         ref = gold["fact_order_header"].agg(F.to_date(F.max("order_purchase_timestamp"))
                                             .alias("_as_of"))
-    cutoff = ref.select(date_key(F.add_months("_as_of", -months)).alias("_cutoff"))
-    recent = (gold["fact_sales"].crossJoin(F.broadcast(cutoff))
-              .filter(F.col("order_purchase_time_key") >= F.col("_cutoff"))
+    # One number, fetched first: as a literal it reaches the scan, which then skips older sales.
+    cutoff = ref.select(date_key(F.add_months("_as_of", -months))).first()[0]
+    recent = (gold["fact_sales"].filter(F.col("order_purchase_time_key") >= F.lit(cutoff).cast("int"))
               .select("product_key").distinct())
     return (gold["dim_product"].join(recent, "product_key", "left_anti")
             .select("product_id", "product_category_name").orderBy("product_id"))

@@ -130,6 +130,16 @@ def test_dead_inventory_uses_six_months_before_the_latest_purchase(spark):
     assert out == [("UNKNOWN", "Unknown"), ("pb", "Uncategorized")]
 
 
+def test_dead_inventory_skips_older_sales_in_the_scan(spark, small_dir, capsys):
+    jobs.dead_inventory(spark, small_dir).explain()
+    assert "GreaterThanOrEqual(order_purchase_time_key," in capsys.readouterr().out
+
+
+def test_dead_inventory_without_orders(spark):
+    got = Q.dead_inventory(gold_of(spark, products=[product("p", "x")])).collect()
+    assert sorted(r.product_id for r in got) == ["UNKNOWN", "p"]
+
+
 def _cities(n: int):
     orders = [order(f"o{i}", customer=f"c{i}") for i in range(n)]
     items = [item(f"o{i}", 1, "p", price=f"{10 * (i + 1)}.00") for i in range(n)]
