@@ -14,6 +14,7 @@ from emporium.sources.store import WAREHOUSE_CONF, warehouse_root
 STORING_JOBS = [
     "approx_buyers_by_state",
     "average_ticket",
+    "bronze_category_names",
 ]
 
 
