@@ -15,6 +15,7 @@ STORING_JOBS = [
     "approx_buyers_by_state",
     "average_ticket",
     "bronze_category_names",
+    "bronze_customers",
 ]
 
 
