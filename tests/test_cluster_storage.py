@@ -16,6 +16,7 @@ STORING_JOBS = [
     "average_ticket",
     "bronze_category_names",
     "bronze_customers",
+    "bronze_order_reviews",
 ]
 
 
