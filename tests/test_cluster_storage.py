@@ -17,6 +17,7 @@ STORING_JOBS = [
     "bronze_category_names",
     "bronze_customers",
     "bronze_order_reviews",
+    "bronze_orders",
 ]
 
 
