@@ -18,6 +18,7 @@ STORING_JOBS = [
     "bronze_customers",
     "bronze_order_reviews",
     "bronze_orders",
+    "bronze_geolocation",
 ]
 
 
