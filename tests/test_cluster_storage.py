@@ -19,6 +19,7 @@ STORING_JOBS = [
     "bronze_order_reviews",
     "bronze_orders",
     "bronze_geolocation",
+    "bronze_sellers",
 ]
 
 
