@@ -20,6 +20,7 @@ STORING_JOBS = [
     "bronze_orders",
     "bronze_geolocation",
     "bronze_sellers",
+    "bronze_products",
 ]
 
 
