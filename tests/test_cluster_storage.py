@@ -21,6 +21,7 @@ STORING_JOBS = [
     "bronze_geolocation",
     "bronze_sellers",
     "bronze_products",
+    "bronze_order_payments",
 ]
 
 
