@@ -22,6 +22,7 @@ STORING_JOBS = [
     "bronze_sellers",
     "bronze_products",
     "bronze_order_payments",
+    "bronze_order_items",
 ]
 
 
