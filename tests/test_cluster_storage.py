@@ -23,6 +23,7 @@ STORING_JOBS = [
     "bronze_products",
     "bronze_order_payments",
     "bronze_order_items",
+    "business_questions_report",
 ]
 
 
