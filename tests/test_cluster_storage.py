@@ -24,6 +24,7 @@ STORING_JOBS = [
     "bronze_order_payments",
     "bronze_order_items",
     "business_questions_report",
+    "check_foreign_keys",
 ]
 
 
