@@ -25,6 +25,7 @@ STORING_JOBS = [
     "bronze_order_items",
     "business_questions_report",
     "check_foreign_keys",
+    "cancellations_by_payment",
 ]
 
 
