@@ -26,6 +26,7 @@ STORING_JOBS = [
     "business_questions_report",
     "check_foreign_keys",
     "cancellations_by_payment",
+    "check_primary_keys",
 ]
 
 
