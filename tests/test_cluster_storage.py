@@ -27,6 +27,7 @@ STORING_JOBS = [
     "check_foreign_keys",
     "cancellations_by_payment",
     "check_primary_keys",
+    "city_pareto",
 ]
 
 
