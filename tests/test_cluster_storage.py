@@ -28,6 +28,7 @@ STORING_JOBS = [
     "cancellations_by_payment",
     "check_primary_keys",
     "city_pareto",
+    "complaint_words",
 ]
 
 
