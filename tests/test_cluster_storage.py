@@ -29,6 +29,7 @@ STORING_JOBS = [
     "check_primary_keys",
     "city_pareto",
     "complaint_words",
+    "city_spellings",
 ]
 
 
