@@ -30,6 +30,7 @@ STORING_JOBS = [
     "city_pareto",
     "complaint_words",
     "city_spellings",
+    "customer_address_history",
 ]
 
 
