@@ -31,6 +31,7 @@ STORING_JOBS = [
     "complaint_words",
     "city_spellings",
     "customer_address_history",
+    "customer_cohorts",
 ]
 
 
