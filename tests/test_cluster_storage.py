@@ -32,6 +32,7 @@ STORING_JOBS = [
     "city_spellings",
     "customer_address_history",
     "customer_cohorts",
+    "customers_by_state",
 ]
 
 
