@@ -33,6 +33,7 @@ STORING_JOBS = [
     "customer_address_history",
     "customer_cohorts",
     "customers_by_state",
+    "customer_rfm_scores",
 ]
 
 
