@@ -34,6 +34,7 @@ STORING_JOBS = [
     "customer_cohorts",
     "customers_by_state",
     "customer_rfm_scores",
+    "customer_loyalty",
 ]
 
 
