@@ -35,6 +35,7 @@ STORING_JOBS = [
     "customers_by_state",
     "customer_rfm_scores",
     "customer_loyalty",
+    "dead_inventory",
 ]
 
 
