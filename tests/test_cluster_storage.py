@@ -67,6 +67,12 @@ def test_runs_are_stored_beside_the_checkpoints_unless_a_folder_is_named(spark):
     assert warehouse_root(named) == "hdfs://store/tables/emporium"
 
 
+def test_runs_stay_beside_the_checkpoints_when_the_program_changes_its_folder(spark, tmp_path, monkeypatch):
+    cluster = ClusterSession(spark, "hdfs://store/kept")
+    monkeypatch.chdir(tmp_path)
+    assert warehouse_root(cluster) == "hdfs://store/kept/emporium"
+
+
 @pytest.mark.parametrize("name", STORING_JOBS)
 def test_job_runs_without_a_named_warehouse_folder(spark, cluster, small_dir, name):
     stored = getattr(jobs, name)(cluster, small_dir)
